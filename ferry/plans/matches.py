@@ -159,3 +159,85 @@ def match_lines_to_text(spark: SparkSession, tables_dir: str, out_dir: str | Non
     lines = match_lines(spark, tables_dir).select(F.col("line").alias("value"))
     write(lines, Target(out_dir, Format.TEXT))
     return spark.read.text(out_dir)
+
+
+# Reference SQL (DuckDB, over the ``match_lines`` table) stating what the queries
+# above return.  Lists are 1-based and ``string_split`` splits on the literal
+# delimiter, keeping empty fields, as Spark's split does here.
+_PARSED_MATCHES_CTE = """
+WITH split AS (SELECT file, line_no, string_split(line, '::') AS f FROM match_lines),
+parsed AS (
+  SELECT file, line_no, f[1] AS match_id, f[2] AS season, f[3] AS matchday, f[4] AS home_team,
+         f[5] AS away_team, f[6] AS home_goals, f[7] AS away_goals, f[8] AS match_date, f[9] AS epoch_text
+  FROM split WHERE len(f) >= 9
+)"""
+_NINE = "match_id, season, matchday, home_team, away_team, home_goals, away_goals, match_date, epoch_text"
+
+HOME_MATCHES_SQL = _PARSED_MATCHES_CTE + f"""
+SELECT {_NINE} FROM parsed WHERE home_team = 'CD Montañera'"""
+
+TEAM_MATCHES_SQL = _PARSED_MATCHES_CTE + f"""
+SELECT {_NINE}, CASE WHEN home_team = 'CD Montañera' THEN 'home' ELSE 'away' END AS side
+FROM parsed WHERE home_team = 'CD Montañera' OR away_team = 'CD Montañera'"""
+
+ALL_PARSED_MATCHES_SQL = _PARSED_MATCHES_CTE + f"""
+SELECT {_NINE} FROM parsed"""
+
+REJECTED_MATCH_LINES_SQL = """
+SELECT file, line_no, line, CAST(len(string_split(line, '::')) AS INTEGER) AS n_fields
+FROM match_lines WHERE len(string_split(line, '::')) < 9"""
+
+TYPED_MATCHES_SQL = _PARSED_MATCHES_CTE + """
+SELECT CASE WHEN regexp_full_match(match_id, '[0-9]+') THEN TRY_CAST(match_id AS BIGINT) END AS match_id,
+       season,
+       CASE WHEN regexp_full_match(matchday, '[0-9]+') THEN TRY_CAST(matchday AS INTEGER) END AS matchday,
+       home_team, away_team,
+       CASE WHEN regexp_full_match(home_goals, '[0-9]+') THEN TRY_CAST(home_goals AS INTEGER) END AS home_goals,
+       CASE WHEN regexp_full_match(away_goals, '[0-9]+') THEN TRY_CAST(away_goals AS INTEGER) END AS away_goals,
+       CASE WHEN regexp_full_match(match_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            THEN CAST(try_strptime(match_date, '%d/%m/%Y') AS DATE) END AS match_date,
+       CASE WHEN regexp_full_match(epoch_text, '[0-9]{1,12}\\.0')
+            THEN to_timestamp(CAST(split_part(epoch_text, '.', 1) AS BIGINT)) END AS kickoff_ts
+FROM parsed"""
+
+DISTINCT_MATCHES_SQL = _PARSED_MATCHES_CTE + f"""
+SELECT DISTINCT {_NINE} FROM parsed"""
+
+_LATEST_MATCHES_CTE = _PARSED_MATCHES_CTE + f""",
+latest AS (
+  SELECT {_NINE} FROM parsed
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY file DESC, line_no DESC) = 1
+)"""
+
+LATEST_MATCHES_SQL = _LATEST_MATCHES_CTE + f"""
+SELECT {_NINE} FROM latest"""
+
+HOME_MATCH_COUNTS_SQL = _LATEST_MATCHES_CTE + """
+SELECT home_team, count(*) AS n_matches FROM latest GROUP BY home_team"""
+
+SEASON_STANDINGS_SQL = _LATEST_MATCHES_CTE + """,
+scored AS (
+  SELECT season, home_team, away_team, CAST(home_goals AS BIGINT) AS hg, CAST(away_goals AS BIGINT) AS ag
+  FROM latest WHERE regexp_full_match(home_goals, '[0-9]+') AND regexp_full_match(away_goals, '[0-9]+')
+),
+sides AS (
+  SELECT season, home_team AS team, hg AS gf, ag AS ga FROM scored
+  UNION ALL
+  SELECT season, away_team AS team, ag AS gf, hg AS ga FROM scored
+)
+SELECT season, team, count(*) AS played,
+       sum(CASE WHEN gf > ga THEN 1 ELSE 0 END) AS won,
+       sum(CASE WHEN gf = ga THEN 1 ELSE 0 END) AS drawn,
+       sum(CASE WHEN gf < ga THEN 1 ELSE 0 END) AS lost,
+       sum(gf) AS goals_for, sum(ga) AS goals_against,
+       3 * sum(CASE WHEN gf > ga THEN 1 ELSE 0 END) + sum(CASE WHEN gf = ga THEN 1 ELSE 0 END) AS points
+FROM sides GROUP BY season, team"""
+
+MATCH_FILE_RECONCILIATION_SQL = """
+SELECT file, count(*) AS lines_in,
+       count(*) FILTER (WHERE len(string_split(line, '::')) >= 9) AS rows_out,
+       count(*) FILTER (WHERE len(string_split(line, '::')) < 9) AS rejected
+FROM match_lines GROUP BY file"""
+
+MATCH_LINES_TEXT_SQL = """
+SELECT line AS value FROM match_lines"""

@@ -176,3 +176,44 @@ def users_to_pipe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def users_to_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of the user records written as JSON lines (null fields left out)."""
     return users_as_text_lines(spark, tables_dir, Format.JSON)
+
+
+# Reference SQL (DuckDB, over the stored tables) stating what the queries above return.
+ALL_USERS_SQL = """
+SELECT user_id, first_name, age, last_name FROM user_records"""
+
+USERS_WITH_AGE_SQL = """
+SELECT first_name, age, last_name FROM user_records WHERE age IS NOT NULL"""
+
+ALL_EPISODES_SQL = """
+SELECT * FROM episodes"""
+
+FIRST_EPISODES_SQL = """
+SELECT * FROM episodes ORDER BY episode_id, updated_at LIMIT 20"""
+
+LATEST_EPISODES_SQL = """
+SELECT DISTINCT * FROM episodes
+QUALIFY updated_at = max(updated_at) OVER (PARTITION BY episode_id)"""
+
+NO_DIFFERENCES_SQL = """
+SELECT 'source' AS side, *, CAST(0 AS BIGINT) AS extra FROM episodes WHERE false"""
+
+
+def _delimited_users_sql(delimiter: str) -> str:
+    def text(col: str) -> str:
+        return f"""CASE WHEN {col} IS NULL THEN '' WHEN {col} = '' THEN '""' ELSE {col} END"""
+
+    parts = ["CAST(user_id AS VARCHAR)", text("first_name"), "coalesce(CAST(age AS VARCHAR), '')", text("last_name")]
+    return "\nSELECT " + f" || '{delimiter}' || ".join(parts) + " AS value FROM user_records"
+
+
+USERS_CSV_LINES_SQL = _delimited_users_sql(",")
+USERS_PIPE_LINES_SQL = _delimited_users_sql("|")
+
+USERS_JSON_LINES_SQL = """
+SELECT '{' || concat_ws(',',
+         '"user_id":' || CAST(user_id AS VARCHAR),
+         '"first_name":' || to_json(first_name),
+         '"age":' || CAST(age AS VARCHAR),
+         '"last_name":' || to_json(last_name)) || '}' AS value
+FROM user_records"""

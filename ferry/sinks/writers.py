@@ -60,8 +60,9 @@ def refuse_overlap(df: DataFrame, target_path: str) -> None:
 def write(df: DataFrame, target: Target) -> str:
     """Write ``df`` to ``target`` and return the target path.
 
-    CSV is written without a header and with a comma unless the options name
-    another delimiter; every other option is passed to Spark unchanged.
+    CSV is written without a header, with a comma unless the options name
+    another delimiter, and without trimming values (Spark trims on write by
+    default); every other option is passed to Spark unchanged.
     ``Format.TEXT`` needs exactly one string column.  The default save mode
     refuses an existing target.
     """
@@ -76,6 +77,8 @@ def write(df: DataFrame, target: Target) -> str:
         writer = writer.partitionBy(*target.partition_by)
     if fmt in (Format.CSV, Format.CSV_HEADER):
         options.setdefault("delimiter", ",")
+        options.setdefault("ignoreLeadingWhiteSpace", "false")
+        options.setdefault("ignoreTrailingWhiteSpace", "false")
         options["header"] = "true" if fmt is Format.CSV_HEADER else options.get("header", "false")
         writer.options(**options).csv(target.path)
     elif fmt is Format.PARQUET:
