@@ -14,6 +14,12 @@ from ferry.sources.formats import Format, Source, Target
 from ferry.sources.readers import load
 
 
+# Reading back CSV written by ``write``: records may span lines, and with a null
+# marker no writer emits, only an unquoted empty field reads as null while a
+# quoted empty field stays the empty string.
+CSV_DECODE_OPTIONS = {"multiLine": "true", "nullValue": "\u0000"}
+
+
 def convert(spark: SparkSession, source: Source, target: Target) -> DataFrame:
     """Copy ``source`` to ``target`` unchanged and return the target read back.
 
@@ -31,15 +37,18 @@ def read_back(spark: SparkSession, target: Target, written: DataFrame | None = N
     """Read a written target in its own format.
 
     Text formats that do not store types (CSV without a header, JSON) are read
-    with ``written``'s schema when it is given.
+    with ``written``'s schema when it is given.  CSV is decoded by the rules it
+    was written with: quoted values may span lines, an unquoted empty field is
+    null and a quoted empty field is the empty string.
     """
     fmt = Format.of(target.format)
     schema = None
     if written is not None and fmt in (Format.JSON, Format.CSV):
         schema = written.schema
     options = {k: v for k, v in dict(target.options).items() if k not in ("compression", "avroSchema")}
-    if fmt is Format.CSV_HEADER:
+    if fmt in (Format.CSV, Format.CSV_HEADER):
         options.pop("header", None)
+        options = {**CSV_DECODE_OPTIONS, **options}
     return load(spark, Source(target.path, fmt, options, schema))
 
 

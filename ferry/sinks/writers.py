@@ -12,16 +12,11 @@ from ferry.sources.formats import AVRO_FORMAT, Format, Target
 
 _MODES = {"errorifexists", "error", "overwrite", "append", "ignore"}
 
-# Writer options that make CSV and JSON text round-trip exactly: microsecond
-# timestamps, quotes escaped by doubling them, nulls distinct from empty strings
-# and no whitespace trimming.
-EXACT_TIMESTAMP_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-EXACT_CSV_OPTIONS = {
-    **EXACT_TIMESTAMP_OPTIONS,
-    "escape": '"',
-    "nullValue": "\\N",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+# Text formats write timestamps with microseconds by default (Spark's own default
+# cuts them to milliseconds); callers may pass other formats.
+TIMESTAMP_TEXT_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
@@ -62,7 +57,8 @@ def write(df: DataFrame, target: Target) -> str:
 
     CSV is written without a header, with a comma unless the options name
     another delimiter, and without trimming values (Spark trims on write by
-    default); every other option is passed to Spark unchanged.
+    default).  CSV and JSON keep microseconds in timestamps.  Every other
+    option is passed to Spark unchanged.
     ``Format.TEXT`` needs exactly one string column.  The default save mode
     refuses an existing target.
     """
@@ -72,6 +68,8 @@ def write(df: DataFrame, target: Target) -> str:
         raise ValueError(f"unknown save mode {target.mode!r}")
     refuse_overlap(df, target.path)
     options = dict(target.options)
+    if fmt in (Format.CSV, Format.CSV_HEADER, Format.JSON):
+        options = {**TIMESTAMP_TEXT_OPTIONS, **options}
     writer = df.write.mode(mode)
     if target.partition_by:
         writer = writer.partitionBy(*target.partition_by)
