@@ -47,8 +47,21 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as a lines table: ``file``, ``line_no`` (1-based), ``line``.
+def text_lines_raw(df: DataFrame) -> DataFrame:
+    """Select what line numbering needs from a text scan (batch or streaming).
+
+    Keeps the line and the identity of the input split it came from.
+    """
+    return df.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of a (batch) text scan prepared by ``text_lines_raw``.
 
     Spark's text scan does not number lines, and a large plain file is split
     across tasks.  Each split is read in file order inside one task, so a
@@ -58,13 +71,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     the split's identity, so no file is ever funnelled through one task.
     Gzipped files are one split each.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -77,6 +84,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Text files (plain or gzipped) as a lines table: ``file``, ``line_no`` (1-based), ``line``.
+
+    See ``number_lines`` for how lines are numbered without a per-file shuffle.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    return number_lines(text_lines_raw(spark.read.text(paths)))
+
+
 def text_schema_for_bytes(schema: StructType) -> StructType:
     """``schema`` with every top-level binary column declared as a string."""
     return StructType(
