@@ -38,7 +38,8 @@ def reconciliation(lines: DataFrame, delimiter: str, width: int) -> DataFrame:
 def column_profile(df: DataFrame, columns: Sequence[str], marker: str | None = "\\N", lg_k: int = 14) -> DataFrame:
     """Per column: ``non_null`` (exact) and ``approx_distinct`` (HLL sketch estimate).
 
-    Values equal to ``marker`` count as null.  All columns are profiled in one
+    Values equal to ``marker`` count as null; the empty string is a value.
+    All columns are profiled in one
     pass: each task builds one small HLL sketch per column (binary buffers,
     ``2**lg_k`` registers, relative error about ``1.04 / 2**(lg_k/2)``, under
     1% at the default), the sketches are merged, and the single result row is
@@ -48,7 +49,9 @@ def column_profile(df: DataFrame, columns: Sequence[str], marker: str | None = "
     for c in columns:
         v = null_marker(F.col(c), marker) if marker is not None else F.col(c)
         aggs.append(F.count(v).alias(f"n_{c}"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).alias(f"d_{c}"))
+        # The sketch skips empty strings, which are values here, so sketch a 64-bit hash instead.
+        hashed = F.when(v.isNotNull(), F.xxhash64(v))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).alias(f"d_{c}"))
     wide = df.agg(*aggs)
     pairs = ", ".join(f"'{c}', `n_{c}`, `d_{c}`" for c in columns)
     return wide.selectExpr(f"stack({len(columns)}, {pairs}) as (column, non_null, approx_distinct)").select(
