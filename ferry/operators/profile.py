@@ -35,25 +35,33 @@ def reconciliation(lines: DataFrame, delimiter: str, width: int) -> DataFrame:
     )
 
 
-def column_profile(df: DataFrame, columns: Sequence[str], marker: str | None = "\\N", lg_k: int = 14) -> DataFrame:
+def column_profile(
+    df: DataFrame, columns: Sequence[str], marker: str | None = "\\N", lg_k: int = 14, fan_in: int = 256
+) -> DataFrame:
     """Per column: ``non_null`` (exact) and ``approx_distinct`` (HLL sketch estimate).
 
     Values equal to ``marker`` count as null; the empty string is a value.
-    All columns are profiled in one
-    pass: each task builds one small HLL sketch per column (binary buffers,
-    ``2**lg_k`` registers, relative error about ``1.04 / 2**(lg_k/2)``, under
-    1% at the default), the sketches are merged, and the single result row is
-    turned into one row per column.
+    Each task builds one HLL sketch per column (``2**lg_k`` registers,
+    relative error about ``1.04 / 2**(lg_k/2)``, under 1% at the default).
+    Sketches are merged in two levels: tasks are spread over ``fan_in``
+    groups by input partition, each group merges its tasks' sketches, and a
+    last step merges the groups, so no single task receives one sketch per
+    input split.  The one result row becomes one row per column.
     """
-    aggs = []
+    partial = []
+    final = []
     for c in columns:
         v = null_marker(F.col(c), marker) if marker is not None else F.col(c)
-        aggs.append(F.count(v).alias(f"n_{c}"))
         # The sketch skips empty strings, which are values here, so sketch a 64-bit hash instead.
         hashed = F.when(v.isNotNull(), F.xxhash64(v))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).alias(f"d_{c}"))
-    wide = df.agg(*aggs)
+        partial.append(F.count(v).alias(f"n_{c}"))
+        partial.append(F.hll_sketch_agg(hashed, lg_k).alias(f"s_{c}"))
+        final.append(F.sum(f"n_{c}").alias(f"n_{c}"))
+        final.append(F.hll_sketch_estimate(F.hll_union_agg(f"s_{c}")).alias(f"d_{c}"))
+    group = F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_group")
+    wide = df.groupBy(group).agg(*partial).agg(*final)
     pairs = ", ".join(f"'{c}', `n_{c}`, `d_{c}`" for c in columns)
     return wide.selectExpr(f"stack({len(columns)}, {pairs}) as (column, non_null, approx_distinct)").select(
-        F.col("column"), F.col("non_null").cast("bigint"), F.col("approx_distinct").cast("bigint")
+        F.col("column"), F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint").alias("non_null"),
+        F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"),
     )
