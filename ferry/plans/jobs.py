@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.operators.split import rejected_lines, split_fields
+from ferry.operators.split import names_from, rejected_lines, split_fields
 from ferry.sinks.writers import write
 from ferry.sources.formats import Format, Source, Target
 from ferry.sources.readers import load
@@ -94,8 +94,6 @@ def ingest_delimited(
     line_no, line, n_fields) when one is given, otherwise they stop the job.
     Returns the accepted rows as written (the plan, not a copy).
     """
-    from ferry.operators.split import names_from
-
     cols = names_from(names)
     if rejected_target is not None:
         write(rejected_lines(lines, delimiter, len(cols)), rejected_target)
