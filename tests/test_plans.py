@@ -52,3 +52,20 @@ def test_column_profile_merges_sketches_in_two_levels(spark, small_tables):
 def test_grouped_counts_pre_aggregate(spark, small_tables):
     text = plan(matches.match_file_reconciliation(spark, small_tables))
     assert "partial_count" in text
+
+
+def test_season_filter_prunes_to_one_folder(spark, small_tables, scratch):
+    from pyspark.sql import functions as F
+
+    out = f"{scratch}/by-season"
+    table = matches.matches_by_season(spark, small_tables, out_dir=out)
+    season = table.select("season").first()["season"]
+    one = table.where(F.col("season") == season)
+    text = plan(one)
+    assert "PartitionFilters: [isnotnull(season" in text and season in text
+    read = spark.read.parquet(out).where(F.col("season") == season).select("_metadata.file_path").distinct()
+    files = [r[0] for r in read.collect()]
+    assert files and all(f"season={season}/" in f for f in files)
+    folders = {name for name in __import__("os").listdir(out) if name.startswith("season=")}
+    assert len(folders) == table.select("season").distinct().count()
+    assert one.count() == table.where(F.col("season") == season).count()
