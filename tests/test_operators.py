@@ -97,3 +97,22 @@ def test_conform_and_split_by_required(spark):
     assert [r["user_id"] for r in bad.collect()] == [2]
     schema = json.loads(avro_schema(USER_RECORD, "User"))
     assert [f["type"] for f in schema["fields"]] == [["string", "null"], "int", ["string", "null"]]
+
+
+def test_multiset_diff_finds_cut_timestamps_and_trimmed_text(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    source = spark.read.parquet(f"{small_tables}/episodes.parquet")
+    changed = source.withColumn(
+        "updated_at", F.when(F.col("episode_no") == 1, F.date_trunc("millisecond", "updated_at")).otherwise(F.col("updated_at"))
+    ).withColumn("title", F.when(F.col("episode_no") == 2, F.trim("title")).otherwise(F.col("title")))
+    got = multiset_diff(source, changed).collect()
+    s, t = Counter(tuple(r) for r in source.collect()), Counter(tuple(r) for r in changed.collect())
+    want = [("source", *r, n) for r, n in (s - t).items()] + [("target", *r, n) for r, n in (t - s).items()]
+    assert want and sorted(map(tuple, got)) == sorted(want)
+    assert multiset_diff(source, source).count() == 0
+    swapped = spark.createDataFrame([(None, "x"), ("x", None)], "a string, b string")
+    assert multiset_diff(swapped, swapped.select(F.col("b").alias("a"), F.col("a").alias("b"))).count() == 0
+    one = spark.createDataFrame([(None, "x")], "a string, b string")
+    other = spark.createDataFrame([("x", None)], "a string, b string")
+    assert multiset_diff(one, other).count() == 2
