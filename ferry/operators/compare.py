@@ -25,8 +25,8 @@ def multiset_diff(source: DataFrame, target: DataFrame) -> DataFrame:
     Rows are compared through a 128-bit hash: each side contributes
     (hash, +1 or -1) per row, summed per hash with map-side partial sums, so
     the shuffle carries 16 bytes per row rather than whole rows.  Only rows
-    behind hashes whose sum is not zero are fetched again, through a semi join
-    that AQE broadcasts when those hashes are few.
+    behind hashes whose sum is not zero are fetched again, through a join that
+    AQE broadcasts when those hashes are few.
     """
     cols = source.columns
     target = target.select(*cols)
@@ -37,10 +37,10 @@ def multiset_diff(source: DataFrame, target: DataFrame) -> DataFrame:
     rows = (
         source.select(*_row_hashes(cols), *cols)
         .unionByName(target.select(*_row_hashes(cols), *cols))
-        .join(diff.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi")
+        .join(diff, ["_h1", "_h2"])
         .dropDuplicates(["_h1", "_h2"])
     )
-    return rows.join(diff, ["_h1", "_h2"]).select(
+    return rows.select(
         F.when(F.col("_d") > 0, F.lit("source")).otherwise(F.lit("target")).alias("side"),
         *cols,
         F.abs(F.col("_d")).cast("bigint").alias("extra"),
