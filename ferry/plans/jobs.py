@@ -104,14 +104,30 @@ def ingest_delimited(
     return parsed
 
 
-def compact(spark: SparkSession, source: Source, target: Target, max_files: int) -> DataFrame:
-    """Rewrite ``source`` into at most ``max_files`` files under ``target`` and read it back.
+def input_bytes(df: DataFrame) -> int:
+    """Size in bytes that Spark's statistics give for ``df`` (file sizes for a plain scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    ``coalesce`` merges input splits into ``max_files`` write tasks without a
-    shuffle; every row is kept, so the result is the same multiset of rows.
+
+def compact(
+    spark: SparkSession,
+    source: Source,
+    target: Target,
+    max_files: int | None = None,
+    target_file_bytes: int = 512 * 1024 * 1024,
+) -> DataFrame:
+    """Rewrite ``source`` into fewer, larger files under ``target`` and read it back.
+
+    The number of files is ``max_files`` when given, otherwise the input size
+    divided by ``target_file_bytes`` (at least one).  ``coalesce`` merges
+    input splits into that many write tasks without a shuffle, so each task
+    reads about one output file's worth of small files.  Every row is kept:
+    the result is the same multiset of rows.
     """
+    df = load(spark, source)
+    if max_files is None:
+        max_files = max(1, -(-input_bytes(df) // target_file_bytes))
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    df = load(spark, source)
     write(df.coalesce(max_files), target)
     return read_back(spark, target, df)

@@ -161,7 +161,7 @@ def match_lines_to_text(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.text(out_dir)
 
 
-# Reference SQL (DuckDB, over the ``match_lines`` table) stating what the queries
+# Expected-result SQL (DuckDB, over the ``match_lines`` table) stating what the queries
 # above return.  Lists are 1-based and ``string_split`` splits on the literal
 # delimiter, keeping empty fields, as Spark's split does here.
 _PARSED_MATCHES_CTE = """

@@ -178,7 +178,7 @@ def users_to_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users_as_text_lines(spark, tables_dir, Format.JSON)
 
 
-# Reference SQL (DuckDB, over the stored tables) stating what the queries above return.
+# Expected-result SQL (DuckDB, over the stored tables) stating what the queries above return.
 ALL_USERS_SQL = """
 SELECT user_id, first_name, age, last_name FROM user_records"""
 

@@ -178,3 +178,17 @@ def test_csv_header_read_keeps_strings(spark, scratch):
     ]
     positional = load(spark, Source(f"{scratch}/r", Format.CSV)).columns
     assert positional == ["_c0", "_c1", "_c2"]
+
+
+def test_compact_writes_at_most_k_files(spark, small_tables, scratch):
+    from ferry.plans.jobs import compact
+
+    episodes = spark.read.parquet(f"{small_tables}/episodes.parquet")
+    write(episodes.repartition(12), Target(f"{scratch}/small", Format.PARQUET))
+    back = compact(spark, Source(f"{scratch}/small", Format.PARQUET), Target(f"{scratch}/four", Format.PARQUET), 4)
+    assert len(glob.glob(f"{scratch}/four/part-*.parquet")) <= 4
+    assert bag(back.collect()) == bag(episodes.collect())
+    sized = compact(spark, Source(f"{scratch}/small", Format.PARQUET), Target(f"{scratch}/sized", Format.PARQUET))
+    assert len(glob.glob(f"{scratch}/sized/part-*.parquet")) == 1
+    assert sized.count() == episodes.count()
+    assert len(os.listdir(f"{scratch}/small")) >= 12
