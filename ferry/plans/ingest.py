@@ -1,4 +1,4 @@
-"""Ingest delivered text files (plain or gzipped) into typed-less tables.
+"""Ingest delivered text files (plain or gzipped) into tables of named string columns.
 
 A delivery is a folder of text files; ``.gz`` files are decompressed by
 Spark's codec lookup.  Lines are numbered per file once and checkpointed to the
