@@ -105,3 +105,16 @@ def test_csv_header_scan_matches_a_plain_decoder(spark, small_tables, scratch):
     }
     assert typed.count() == len(want)
 
+
+
+def test_resumable_ingest_replaces_partial_output_of_an_interrupted_group(spark, scratch):
+    files = {f"part-{i:02d}.txt": [D.join([str(i), str(n), "x", "y", "z"]) for n in range(3)] for i in range(3)}
+    _write_gz(f"{scratch}/in", files)
+    out = f"{scratch}/out"
+    ingest_files_resumably(spark, f"{scratch}/in", D, "a b c d e", out, files_per_commit=1, max_commits=1)
+    # Made-up rows standing for what a run stopped half-way through part-01 left behind.
+    partial = spark.createDataFrame([("junk", "junk", "junk", "junk", "junk")], "a string, b string, c string, d string, e string")
+    partial.write.format("org.apache.spark.sql.avro.AvroFileFormat").save(f"{out}/data/file=part-01.txt.gz")
+    final = ingest_files_resumably(spark, f"{scratch}/in", D, "a b c d e", out, files_per_commit=1)
+    want = [tuple(line.split(D)) for lines in files.values() for line in lines]
+    assert bag(final.collect()) == bag(want)

@@ -88,3 +88,22 @@ def test_avro_files_converted_and_upserted(spark, scratch):
     assert bag(spark.read.parquet(f"{scratch}/pq").collect()) == bag([r for rows in batches for r in rows])
     table = KeyedTable(f"{scratch}/t", ["id"], ["at"]).read(spark)
     assert sorted(tuple(r) for r in table.collect()) == [(1, "a2", t[2]), (2, "b", t[0]), (3, None, t[1])]
+
+
+def test_a_batch_cut_short_is_replaced_on_restart(spark, scratch):
+    """A stop after a batch wrote output but before it was committed leaves junk that the replay replaces."""
+    start = lambda: streams.start_split_files(
+        spark, f"{scratch}/incoming", "::", MATCH_FIELDS, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ck"
+    )
+    _deliver(scratch, start)
+    commits = sorted(int(n) for n in os.listdir(f"{scratch}/ck/commits") if n.isdigit())
+    last = commits[-1]
+    os.remove(f"{scratch}/ck/commits/{last}")
+    if os.path.exists(f"{scratch}/ck/commits/.{last}.crc"):
+        os.remove(f"{scratch}/ck/commits/.{last}.crc")
+    # Made-up partial output of the interrupted batch.
+    junk = spark.createDataFrame([tuple(["junk"] * 9)], ", ".join(f"{c} STRING" for c in MATCH_FIELDS))
+    junk.write.mode("append").parquet(f"{scratch}/out/batch_id={last}")
+    start().awaitTermination()
+    schema = ", ".join(f"{c} STRING" for c in MATCH_FIELDS)
+    assert bag(streams.read_batches(spark, f"{scratch}/out", MATCH_FIELDS, schema).collect()) == bag(_parsed())
