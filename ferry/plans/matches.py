@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.operators.profile import reconciliation
+from ferry.operators.profile import reconciliation, repeat_report
 from ferry.operators.records import typed_matches
 from ferry.operators.split import MATCH_DELIMITER, MATCH_FIELDS, rejected_lines, split_fields
 from ferry.operators.standings import league_table
@@ -241,3 +241,22 @@ FROM match_lines GROUP BY file"""
 
 MATCH_LINES_TEXT_SQL = """
 SELECT line AS value FROM match_lines"""
+
+
+def delivery_repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match file: lines in, lines repeating its own earlier lines, lines first sent in an earlier file."""
+    return repeat_report(match_lines(spark, tables_dir))
+
+
+DELIVERY_REPEATS_SQL = """
+WITH firsts AS (SELECT line, min(file) AS first_file FROM match_lines WHERE line <> '' GROUP BY line),
+per_file AS (
+  SELECT m.file, m.line, count(*) AS c, any_value(f.first_file) AS first_file
+  FROM match_lines m JOIN firsts f USING (line) GROUP BY m.file, m.line
+)
+SELECT t.file, t.lines_in,
+       coalesce(sum(CASE WHEN p.file = p.first_file THEN p.c - 1 ELSE 0 END), 0) AS repeated_in_file,
+       coalesce(sum(CASE WHEN p.file > p.first_file THEN p.c ELSE 0 END), 0) AS repeated_from_earlier
+FROM (SELECT file, count(*) AS lines_in FROM match_lines GROUP BY file) t
+LEFT JOIN per_file p ON p.file = t.file
+GROUP BY t.file, t.lines_in"""

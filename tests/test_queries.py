@@ -21,6 +21,7 @@ CASES = [
     (matches.matches_by_season, matches.ALL_PARSED_MATCHES_SQL),
     (matches.match_file_reconciliation, matches.MATCH_FILE_RECONCILIATION_SQL),
     (matches.match_lines_to_text, matches.MATCH_LINES_TEXT_SQL),
+    (matches.delivery_repeat_report, matches.DELIVERY_REPEATS_SQL),
     (dumps.quarantine_dump_lines, dumps.REJECTED_DUMP_LINES_SQL),
     (dumps.appearances, dumps.APPEARANCES_SQL),
     (dumps.dump_widths, dumps.DUMP_WIDTHS_SQL),
