@@ -38,6 +38,24 @@ def _qualified(df: DataFrame, path: str) -> str:
     return _plain(fs.makeQualified(hpath).toString())
 
 
+def input_files(df: DataFrame) -> set[str]:
+    """Files ``df`` reads, also when part of its plan is served from a cache.
+
+    ``DataFrame.inputFiles`` looks at the optimised plan, where a cached
+    sub-plan is an opaque leaf; the analysed plan still names the file relations.
+    """
+    files = set(df.inputFiles())
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            files.update(str(f) for f in relation.inputFiles())
+    return files
+
+
 def refuse_overlap(df: DataFrame, target_path: str) -> None:
     """Fail, before anything is written or deleted, if ``target_path`` holds an input file of ``df``.
 
@@ -46,7 +64,7 @@ def refuse_overlap(df: DataFrame, target_path: str) -> None:
     """
     target = _qualified(df, target_path)
     prefix = target + "/"
-    for f in df.inputFiles():
+    for f in input_files(df):
         plain = _plain(f)
         if plain == target or plain.startswith(prefix):
             raise TargetOverlapsSource(f"target {target_path} contains input file {f}; refusing to write")

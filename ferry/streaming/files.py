@@ -67,13 +67,20 @@ def start_split_files(
     cols = names_from(names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch)
+        # Both outputs come from the same numbered lines; keep them for the batch's two writes.
+        lines = number_lines(batch).persist()
         folder = f"batch_id={batch_id}"
-        write(
-            split_fields(lines, delimiter, cols, short="skip"),
-            Target(f"{out_dir}/{folder}", out_format, mode="overwrite"),
-        )
-        write(rejected_lines(lines, delimiter, len(cols)), Target(f"{rejected_dir}/{folder}", Format.PARQUET, mode="overwrite"))
+        try:
+            write(
+                split_fields(lines, delimiter, cols, short="skip"),
+                Target(f"{out_dir}/{folder}", out_format, mode="overwrite"),
+            )
+            write(
+                rejected_lines(lines, delimiter, len(cols)),
+                Target(f"{rejected_dir}/{folder}", Format.PARQUET, mode="overwrite"),
+            )
+        finally:
+            lines.unpersist()
 
     raw = _text_stream(spark, watch_dir, max_files_per_trigger)
     return _writer(raw, checkpoint_dir, trigger, name).foreachBatch(handle).start()

@@ -117,6 +117,11 @@ def test_overwrite_replaces_but_never_its_own_input(spark, table, scratch):
         write(again, target)
     with pytest.raises(TargetOverlapsSource):
         write(again, Target(scratch, Format.PARQUET, mode="overwrite"))
+    cached = again.select("id", "name").persist()
+    cached.count()
+    with pytest.raises(TargetOverlapsSource):
+        write(cached.where("id > 0"), target)
+    cached.unpersist()
     assert spark.read.parquet(target.path).count() == len(ROWS)
 
 
