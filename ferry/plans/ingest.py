@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators.split import first_file_line, generated_names, names_from, rejected_lines, split_fields
-from ferry.plans.jobs import read_back
+from ferry.plans.jobs import ingest_delimited, read_back
 from ferry.session import path_exists, shared_root
 from ferry.sinks.writers import write
 from ferry.sources.formats import AVRO_FORMAT, Format, Target
@@ -57,12 +57,7 @@ def ingest_text_files(
     lines = numbered_lines(spark, path)
     if text_copy_target is not None:
         write(lines.select(F.col("line").alias("value")), text_copy_target)
-    if rejected_target is not None:
-        write(rejected_lines(lines, delimiter, len(cols)), rejected_target)
-        accepted = split_fields(lines, delimiter, cols, short="skip")
-    else:
-        accepted = split_fields(lines, delimiter, cols, short="fail")
-    write(accepted, target)
+    ingest_delimited(lines, delimiter, cols, target, rejected_target)
     return read_back(spark, target)
 
 
