@@ -8,20 +8,25 @@ that reruns never collide and nothing is ever cleaned up implicitly.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    On a cluster the setting is required: work folders must be on storage every
+    executor can reach.  A single-machine session (``local`` master) without it
+    gets a fresh temporary folder, set as its checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ferry-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
     return root.rstrip("/")
 
 
