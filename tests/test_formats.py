@@ -197,3 +197,11 @@ def test_compact_writes_at_most_k_files(spark, small_tables, scratch):
     assert len(glob.glob(f"{scratch}/sized/part-*.parquet")) == 1
     assert sized.count() == episodes.count()
     assert len(os.listdir(f"{scratch}/small")) >= 12
+
+
+def test_line_endings_and_empty_files(spark, scratch):
+    os.makedirs(f"{scratch}/mixed")
+    open(f"{scratch}/mixed/crlf.txt", "wb").write(b"a::b\r\nc\r\n\r\nd")
+    open(f"{scratch}/mixed/empty.txt", "wb").write(b"")
+    got = sorted(tuple(r) for r in read_text_lines(spark, f"{scratch}/mixed").collect())
+    assert got == [("crlf.txt", 1, "a::b"), ("crlf.txt", 2, "c"), ("crlf.txt", 3, ""), ("crlf.txt", 4, "d")]

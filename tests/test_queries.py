@@ -113,3 +113,21 @@ def test_team_register_decoding(spark, tables):
             if value is not None and "�" not in want:
                 assert text[key][col] == want
         assert text[key]["founded"] == row["founded"] and text[key]["capacity"] == row["capacity"]
+
+
+def test_user_avro_schema_declares_a_required_age(spark, small_tables, scratch):
+    import glob
+    import json
+
+    back = tables.users_as_avro_records(spark, small_tables, out_dir=scratch)
+    assert back.columns == ["first_name", "age", "last_name"]
+    (first,) = sorted(glob.glob(f"{scratch}/records/part-*.avro"))[:1]
+    header = open(first, "rb").read(8192)
+    start = header.index(b'{"type":"record"')
+    schema, _ = json.JSONDecoder().raw_decode(header[start:].decode("utf-8", errors="ignore"))
+    types = {f["name"]: f["type"] for f in schema["fields"]}
+    assert types == {"first_name": ["string", "null"], "age": "int", "last_name": ["string", "null"]}
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert rejected.where("age IS NOT NULL").count() == 0
+    users = spark.read.parquet(f"{small_tables}/user_records.parquet")
+    assert rejected.count() == users.where("age IS NULL").count()
