@@ -71,7 +71,7 @@ def ingest_files_resumably(
     delimiter: str,
     names: str | Sequence[str],
     out_dir: str,
-    files_per_commit: int = 8,
+    files_per_commit: int = 64,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Ingest the files under ``path`` into Avro under ``out_dir``, resuming after a stop.
