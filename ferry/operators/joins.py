@@ -1,0 +1,21 @@
+"""Joins against tables that are usually small."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on: Column | str | list[str], how: str = "left", max_small_rows: int = 1_000_000
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
+
+    ``small`` is counted first (one cheap job over the small side).  Up to
+    ``max_small_rows`` rows it is broadcast, so ``big`` is never shuffled and a
+    key holding many of its rows costs nothing extra.  Beyond that the join is
+    left to Spark (a sort-merge join, with AQE splitting skewed partitions).
+    """
+    if small.count() <= max_small_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

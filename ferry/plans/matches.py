@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.functions.fields import repair_utf8
+from ferry.operators.joins import join_small
 from ferry.operators.profile import reconciliation, repeat_report
 from ferry.operators.records import typed_matches
 from ferry.operators.split import MATCH_DELIMITER, MATCH_FIELDS, rejected_lines, split_fields
@@ -243,6 +245,26 @@ MATCH_LINES_TEXT_SQL = """
 SELECT line AS value FROM match_lines"""
 
 
+def match_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed match with the stadium and capacity of its home club from the club register.
+
+    Club names are compared exactly after decoding the register's bytes as
+    UTF-8; when several register rows share a name, the one with the smallest
+    team_id counts, so a match is never repeated.  Matches whose home club is
+    not registered keep null venue columns.  The register is broadcast after
+    a size check (see ``join_small``).
+    """
+    register = read_table(spark, tables_dir, "team_register").select(
+        "team_id", repair_utf8("name").alias("name"), repair_utf8("stadium").alias("stadium"), "capacity"
+    )
+    venues = register.groupBy("name").agg(
+        F.min_by(F.struct("stadium", "capacity"), F.col("team_id")).alias("v")
+    ).select(F.col("name").alias("_club"), F.col("v.stadium").alias("stadium"), F.col("v.capacity").alias("capacity"))
+    parsed = parsed_matches(match_lines(spark, tables_dir))
+    joined = join_small(parsed, venues, parsed["home_team"] == venues["_club"], "left")
+    return joined.select(*MATCH_FIELDS, "stadium", "capacity")
+
+
 def delivery_repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per match file: lines in, lines repeating its own earlier lines, lines first sent in an earlier file."""
     return repeat_report(match_lines(spark, tables_dir))
@@ -260,3 +282,10 @@ SELECT t.file, t.lines_in,
 FROM (SELECT file, count(*) AS lines_in FROM match_lines GROUP BY file) t
 LEFT JOIN per_file p ON p.file = t.file
 GROUP BY t.file, t.lines_in"""
+
+MATCH_VENUES_SQL = _PARSED_MATCHES_CTE + f""",
+venues AS (
+  SELECT decode(name) AS club, decode(stadium) AS stadium, capacity FROM team_register
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY team_id) = 1
+)
+SELECT {_NINE}, v.stadium, v.capacity FROM parsed p LEFT JOIN venues v ON p.home_team = v.club"""

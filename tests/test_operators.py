@@ -116,3 +116,15 @@ def test_multiset_diff_finds_cut_timestamps_and_trimmed_text(spark, small_tables
     one = spark.createDataFrame([(None, "x")], "a string, b string")
     other = spark.createDataFrame([("x", None)], "a string, b string")
     assert multiset_diff(one, other).count() == 2
+
+
+def test_join_small_broadcasts_only_below_the_limit(spark):
+    from ferry.operators.joins import join_small
+
+    big = spark.createDataFrame([(i % 3, i) for i in range(30)], "k int, v int")
+    small = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
+    broadcast = join_small(big, small, "k", "left")
+    shuffled = join_small(big, small, "k", "left", max_small_rows=1)
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+    assert broadcast.where("name IS NULL").count() == 10
