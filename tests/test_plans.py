@@ -8,7 +8,7 @@ from ferry.plans import dumps, matches
 from ferry.sources.formats import Format, Source
 from ferry.sources.readers import load
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas", "ExistingRDD")
 
 
 def plan(df) -> str:
@@ -33,6 +33,20 @@ def test_strict_split_keeps_its_check_under_count(spark, small_tables):
 def test_conversion_reads_without_shuffle(spark, small_tables):
     df = load(spark, Source(f"{small_tables}/episodes.parquet", Format.PARQUET))
     assert "Exchange" not in plan(df)
+    assert not any(node in plan(df) for node in PYTHON_NODES)
+
+
+def test_no_query_evaluates_python(spark, small_tables):
+    from ferry.plans import tables
+
+    for df in (
+        matches.match_table_typed(spark, small_tables),
+        matches.team_matches(spark, small_tables),
+        dumps.appearances(spark, small_tables),
+        dumps.dump_column_profile(spark, small_tables),
+        tables.register_utf8_repaired(spark, small_tables),
+    ):
+        assert not any(node in plan(df) for node in PYTHON_NODES)
 
 
 def test_keep_latest_aggregates_partially_before_the_shuffle(spark, small_tables):
