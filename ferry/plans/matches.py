@@ -134,18 +134,19 @@ def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return league_table(latest_matches(spark, tables_dir))
 
 
-def matches_by_season(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_season: int = 4) -> DataFrame:
+def matches_by_season(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write parsed matches as Parquet with one ``season=<value>`` folder per season; read back.
 
-    Rows are spread over ``files_per_season`` writers per season with a
-    deterministic hash, so a season holding a large share of the rows is
-    written by several tasks and a retried task rewrites the same rows.
+    The rows go through a ``rebalance`` on season before the write: adaptive
+    execution then hash-distributes them by season and splits any season
+    larger than the advisory partition size into several writers (and merges
+    small ones), so a season holding a large share of the rows is neither one
+    task nor one huge file, and small seasons do not scatter into many tiny
+    files.
     """
     out_dir = out_dir or new_work_dir(spark, "matches-by-season")
     parsed = parsed_matches(match_lines(spark, tables_dir))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in MATCH_FIELDS]), F.lit(files_per_season))
-    layout = parsed.repartition(F.col("season"), spread)
-    write(layout, Target(out_dir, Format.PARQUET, partition_by=("season",)))
+    write(parsed.hint("rebalance", "season"), Target(out_dir, Format.PARQUET, partition_by=("season",)))
     schema = ", ".join(f"{c} STRING" for c in MATCH_FIELDS)
     return spark.read.schema(schema).parquet(out_dir).select(*MATCH_FIELDS)
 
