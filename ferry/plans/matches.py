@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.fields import repair_utf8
+from ferry.operators.latest import keep_latest
 from ferry.operators.joins import join_small
 from ferry.operators.profile import reconciliation, repeat_report
 from ferry.operators.records import typed_matches
@@ -123,15 +124,21 @@ def latest_matches(spark: SparkSession, tables_dir: str, table_dir: str | None =
     return table.merge(spark, incoming, version).select(*MATCH_FIELDS)
 
 
+def merged_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged deliveries as a plan (one row per match_id, last delivered line wins), not written."""
+    incoming = parsed_matches(match_lines(spark, tables_dir), keep_position=True)
+    return keep_latest(incoming, ["match_id"], ["file", "line_no"]).select(*MATCH_FIELDS)
+
+
 def home_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct match_ids per exact home_team value, after merging re-deliveries."""
-    merged = latest_matches(spark, tables_dir)
+    merged = merged_matches(spark, tables_dir)
     return merged.groupBy("home_team").agg(F.count(F.lit(1)).alias("n_matches"))
 
 
 def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League table per season and team over the merged matches with plain-digit scores."""
-    return league_table(latest_matches(spark, tables_dir))
+    return league_table(merged_matches(spark, tables_dir))
 
 
 def matches_by_season(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
