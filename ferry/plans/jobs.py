@@ -15,9 +15,10 @@ from ferry.sources.readers import load
 
 
 # Reading back CSV written by ``write``: records may span lines, and with a null
-# marker no writer emits, only an unquoted empty field reads as null while a
-# quoted empty field stays the empty string.
-CSV_DECODE_OPTIONS = {"multiLine": "true", "nullValue": "\u0000"}
+# marker no writer emits (a value equal to it would read as null), only an
+# unquoted empty field reads as null while a quoted empty field stays the empty
+# string.
+CSV_DECODE_OPTIONS = {"multiLine": "true", "nullValue": "\u0000ferry:null\u0000"}
 
 
 def convert(spark: SparkSession, source: Source, target: Target) -> DataFrame:

@@ -11,6 +11,8 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from ferry.plans.jobs import convert, read_back
@@ -205,3 +207,17 @@ def test_line_endings_and_empty_files(spark, scratch):
     open(f"{scratch}/mixed/empty.txt", "wb").write(b"")
     got = sorted(tuple(r) for r in read_text_lines(spark, f"{scratch}/mixed").collect())
     assert got == [("crlf.txt", 1, "a::b"), ("crlf.txt", 2, "c"), ("crlf.txt", 3, ""), ("crlf.txt", 4, "d")]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12)), min_size=1, max_size=8))
+def test_csv_round_trip_keeps_any_text(spark, values):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="ferry-csv-")
+    df = spark.createDataFrame(list(enumerate(values)), "id int, s string")
+    for options in ({}, {"delimiter": "|"}):
+        target = Target(f"{folder}/{len(options)}", Format.CSV, options)
+        write(df.coalesce(1), target)
+        back = sorted(tuple(r) for r in read_back(spark, target, df).collect())
+        assert back == sorted(enumerate(values))
