@@ -211,13 +211,13 @@ def test_line_endings_and_empty_files(spark, scratch):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12)), min_size=1, max_size=8))
-def test_csv_round_trip_keeps_any_text(spark, values):
+def test_text_formats_round_trip_any_text(spark, values):
     import tempfile
 
-    folder = tempfile.mkdtemp(prefix="ferry-csv-")
+    folder = tempfile.mkdtemp(prefix="ferry-text-")
     df = spark.createDataFrame(list(enumerate(values)), "id int, s string")
-    for options in ({}, {"delimiter": "|"}):
-        target = Target(f"{folder}/{len(options)}", Format.CSV, options)
+    for n, (fmt, options) in enumerate([(Format.CSV, {}), (Format.CSV, {"delimiter": "|"}), (Format.JSON, {})]):
+        target = Target(f"{folder}/{n}", fmt, options)
         write(df.coalesce(1), target)
         back = sorted(tuple(r) for r in read_back(spark, target, df).collect())
         assert back == sorted(enumerate(values))
