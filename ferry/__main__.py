@@ -61,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--names", help="space-separated column names; default column_1..column_N from the first line")
     ing.add_argument("--rejected", help="Parquet folder for lines with too few fields; without it they fail the job")
     ing.add_argument("--text-copy", help="folder for a decompressed copy of the lines")
+    ing.add_argument("--drop-trailing-empty", action="store_true", help="drop trailing empty fields, as the JVM's String.split does")
 
     prev = commands.add_parser("preview", help="print the schema and the first rows of a table")
     prev.add_argument("source", type=_location)
@@ -83,6 +84,7 @@ def main(argv: list[str] | None = None) -> int:
             names=args.names,
             rejected_target=Target(args.rejected, Format.PARQUET) if args.rejected else None,
             text_copy_target=Target(args.text_copy, Format.TEXT) if args.text_copy else None,
+            drop_trailing_empty=args.drop_trailing_empty,
         )
     else:
         fmt, path = args.source

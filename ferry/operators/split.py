@@ -111,15 +111,24 @@ def split_fields(
 
 
 def rejected_lines(
-    lines: DataFrame, delimiter: str, width: int, line_col: str = "line"
+    lines: DataFrame, delimiter: str, width: int, line_col: str = "line", drop_trailing_empty: bool = False
 ) -> DataFrame:
     """Lines with fewer than ``width`` fields: ``file``, ``line_no``, ``line``, ``n_fields``."""
-    counted = with_field_count(lines, delimiter, line_col)
+    counted = with_field_count(lines, delimiter, line_col, drop_trailing_empty)
     return counted.where(F.col("n_fields") < F.lit(width)).select(
         "file", "line_no", F.col(line_col).alias("line"), F.col("n_fields").cast("int").alias("n_fields")
     )
 
 
+def python_field_count(line: str, delimiter: str, drop_trailing_empty: bool = False) -> int:
+    """Field count of one line, by the same rules as ``split_literal``."""
+    parts = line.split(delimiter)
+    if drop_trailing_empty and line != "":
+        while parts and parts[-1] == "":
+            parts.pop()
+    return len(parts)
+
+
 def first_line_width(lines: DataFrame, delimiter: str) -> int:
     """Field count of line 1 of the first non-empty file in file-name order (0 if none).
 
@@ -133,7 +142,7 @@ def first_line_width(lines: DataFrame, delimiter: str) -> int:
     )
     if row is None or row["n"] == 0:
         return 0
-    return len(row["line"].split(delimiter))
+    return python_field_count(row["line"], delimiter)
 
 
 def first_file_line(spark: SparkSession, path: str) -> str | None:

@@ -15,7 +15,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.operators.split import first_file_line, generated_names, names_from, rejected_lines, split_fields
+from ferry.operators.split import (
+    first_file_line,
+    generated_names,
+    names_from,
+    python_field_count,
+    rejected_lines,
+    split_fields,
+)
 from ferry.plans.jobs import ingest_delimited, read_back
 from ferry.session import path_exists, shared_root
 from ferry.sinks.writers import write
@@ -30,10 +37,10 @@ def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_text_lines(spark, path).checkpoint(eager=True)
 
 
-def discovered_names(spark: SparkSession, path: str, delimiter: str) -> list[str]:
+def discovered_names(spark: SparkSession, path: str, delimiter: str, drop_trailing_empty: bool = False) -> list[str]:
     """``column_1..column_N``, N = field count of line 1 of the first non-empty file by name."""
     first = first_file_line(spark, path)
-    return generated_names(0 if first is None else len(first.split(delimiter)))
+    return generated_names(0 if first is None else python_field_count(first, delimiter, drop_trailing_empty))
 
 
 def ingest_text_files(
@@ -44,6 +51,7 @@ def ingest_text_files(
     names: str | Sequence[str] | None = None,
     rejected_target: Target | None = None,
     text_copy_target: Target | None = None,
+    drop_trailing_empty: bool = False,
 ) -> DataFrame:
     """Split every line of the files under ``path`` and write the named columns to ``target``.
 
@@ -51,13 +59,15 @@ def ingest_text_files(
     first file by name.  Lines with fewer fields go to ``rejected_target``
     (file, line_no, line, n_fields); without one, such a line fails the job.
     ``text_copy_target`` receives the decompressed lines, one per line.
+    ``drop_trailing_empty`` splits like the JVM's ``String.split``.
     Returns ``target`` read back.
     """
-    cols = names_from(names) if names is not None else discovered_names(spark, path, delimiter)
+    drop = drop_trailing_empty
+    cols = names_from(names) if names is not None else discovered_names(spark, path, delimiter, drop)
     lines = numbered_lines(spark, path)
     if text_copy_target is not None:
         write(lines.select(F.col("line").alias("value")), text_copy_target)
-    ingest_delimited(lines, delimiter, cols, target, rejected_target)
+    ingest_delimited(lines, delimiter, cols, target, rejected_target, drop)
     return read_back(spark, target)
 
 

@@ -88,19 +88,23 @@ def ingest_delimited(
     names: str | Sequence[str],
     target: Target,
     rejected_target: Target | None = None,
+    drop_trailing_empty: bool = False,
 ) -> DataFrame:
     """Split a lines table into named string columns and write it; short lines go aside.
 
     Lines with too few fields are written to ``rejected_target`` (file,
     line_no, line, n_fields) when one is given, otherwise they stop the job.
-    Returns the accepted rows as written (the plan, not a copy).
+    ``drop_trailing_empty`` splits like the JVM's ``String.split`` (trailing
+    empty fields dropped).  Returns the accepted rows as written (the plan,
+    not a copy).
     """
     cols = names_from(names)
+    drop = drop_trailing_empty
     if rejected_target is not None:
-        write(rejected_lines(lines, delimiter, len(cols)), rejected_target)
-        parsed = split_fields(lines, delimiter, cols, short="skip")
+        write(rejected_lines(lines, delimiter, len(cols), drop_trailing_empty=drop), rejected_target)
+        parsed = split_fields(lines, delimiter, cols, short="skip", drop_trailing_empty=drop)
     else:
-        parsed = split_fields(lines, delimiter, cols, short="fail")
+        parsed = split_fields(lines, delimiter, cols, short="fail", drop_trailing_empty=drop)
     write(parsed, target)
     return parsed
 

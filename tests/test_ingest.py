@@ -118,3 +118,17 @@ def test_resumable_ingest_replaces_partial_output_of_an_interrupted_group(spark,
     final = ingest_files_resumably(spark, f"{scratch}/in", D, "a b c d e", out, files_per_commit=1)
     want = [tuple(line.split(D)) for lines in files.values() for line in lines]
     assert bag(final.collect()) == bag(want)
+
+
+def test_ingest_can_split_like_the_jvm(spark, scratch):
+    # Made-up lines: a trailing separator would be an empty last field, unless dropped.
+    _write_gz(f"{scratch}/in", {"a.txt": ["1\x012\x01", "3\x014\x015"]})
+    kept = ingest_text_files(spark, f"{scratch}/in", D, Target(f"{scratch}/kept", Format.PARQUET), rejected_target=Target(f"{scratch}/r1", Format.PARQUET))
+    assert kept.columns == ["column_1", "column_2", "column_3"]
+    assert sorted(tuple(r) for r in kept.collect()) == [("1", "2", ""), ("3", "4", "5")]
+    dropped = ingest_text_files(
+        spark, f"{scratch}/in", D, Target(f"{scratch}/dropped", Format.PARQUET),
+        rejected_target=Target(f"{scratch}/r2", Format.PARQUET), drop_trailing_empty=True,
+    )
+    assert dropped.columns == ["column_1", "column_2"]
+    assert sorted(tuple(r) for r in dropped.collect()) == [("1", "2"), ("3", "4")]
