@@ -8,6 +8,7 @@ import io
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from ferry.operators.records import typed_roster
 from ferry.plans.ingest import ingest_files_resumably, ingest_text_files
@@ -82,14 +83,18 @@ def _python_csv(lines: list[str]) -> list[list[str | None]]:
     return rows
 
 
-def test_csv_header_scan_matches_a_plain_decoder(spark, small_tables, scratch):
-    table = pq.read_table(f"{small_tables}/roster_lines.parquet").to_pandas().sort_values(["file", "line_no"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_csv_header_scan_matches_a_plain_decoder(spark, data_root, scratch, folder):
+    table = pq.read_table(f"{data_root}/{folder}/roster_lines.parquet").to_pandas().sort_values(["file", "line_no"])
     os.makedirs(f"{scratch}/roster")
     want = []
+    want_positional = []
     for name, group in table.groupby("file"):
         lines = list(group["line"])
         with open(f"{scratch}/roster/{name}", "w", encoding="utf-8") as fh:
             fh.write("".join(line + "\n" for line in lines))
+        for record in _python_csv([line for line in lines if line != ""]):
+            want_positional.append(tuple(([None if v == "" else v for v in record] + [None] * 9)[:9]))
         raw_lines = [line for line in lines[1:] if line != ""]
         for record in _python_csv(raw_lines):
             fields = [None if v == "" else v for v in record]
@@ -98,6 +103,9 @@ def test_csv_header_scan_matches_a_plain_decoder(spark, small_tables, scratch):
     got = load(spark, Source(f"{scratch}/roster", Format.CSV_HEADER))
     assert got.columns == ["player_id", "full_name", "team", "position", "birth_date", "height_cm", "shirt_number", "nationality", "notes"]
     assert bag(got.collect()) == bag(want)
+    positional = load(spark, Source(f"{scratch}/roster", Format.CSV))
+    assert positional.columns == [f"_c{i}" for i in range(9)]
+    assert bag(positional.collect()) == bag(want_positional)
     typed = typed_roster(got)
     assert dict(typed.dtypes) == {
         "player_id": "bigint", "full_name": "string", "team": "string", "position": "string", "birth_date": "date",
