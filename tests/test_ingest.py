@@ -111,7 +111,29 @@ def test_csv_header_scan_matches_a_plain_decoder(spark, data_root, scratch, fold
         "player_id": "bigint", "full_name": "string", "team": "string", "position": "string", "birth_date": "date",
         "height_cm": "int", "shirt_number": "int", "nationality": "string", "notes": "string",
     }
-    assert typed.count() == len(want)
+    assert bag(typed.collect()) == bag(_typed(row) for row in want)
+
+
+def _typed(row):
+    """The typed roster row, by the conversion rules, computed in plain Python."""
+    import datetime as dt
+    import re
+
+    def integer(v, bits=32):
+        if v is None or not re.fullmatch(r"[0-9]+", v) or int(v) >= 2 ** (bits - 1):
+            return None
+        return int(v)
+
+    def date(v):
+        if v is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+            return None
+        try:
+            return dt.date.fromisoformat(v)
+        except ValueError:
+            return None
+
+    pid, name, team, pos, born, height, shirt, nat, notes = row
+    return (integer(pid, 64), name, team, pos, date(born), integer(height), integer(shirt), nat, notes)
 
 
 
