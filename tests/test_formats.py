@@ -221,3 +221,12 @@ def test_text_formats_round_trip_any_text(spark, values):
         write(df.coalesce(1), target)
         back = sorted(tuple(r) for r in read_back(spark, target, df).collect())
         assert back == sorted(enumerate(values))
+
+
+def test_missing_source_fails_before_anything_is_written(spark, scratch):
+    from ferry.plans.jobs import convert
+
+    with pytest.raises(AnalysisException) as err:
+        convert(spark, Source(f"{scratch}/nothing-here", Format.PARQUET), Target(f"{scratch}/out", Format.AVRO))
+    assert "PATH_NOT_FOUND" in str(err.value)
+    assert not os.path.exists(f"{scratch}/out")
