@@ -46,6 +46,21 @@ def _writer(df: DataFrame, checkpoint_dir: str, trigger: Trigger, name: str | No
     return writer.queryName(name) if name else writer
 
 
+def _owned_table(spark: SparkSession, table: KeyedTable, checkpoint_dir: str) -> KeyedTable:
+    """``table``, if this checkpoint may write it.
+
+    Keyed-table versions are numbered by micro-batch, so a table written by
+    another checkpoint would be overwritten from version 1.  A checkpoint that
+    has not planned a batch yet may only start on an empty table.
+    """
+    if not path_exists(spark, f"{checkpoint_dir}/offsets/0") and table.latest_version(spark) is not None:
+        raise ValueError(
+            f"{table.root} already holds versions written under another checkpoint; "
+            "resume with that checkpoint or merge into a new table folder"
+        )
+    return table
+
+
 def start_split_files(
     spark: SparkSession,
     watch_dir: str,
@@ -141,7 +156,7 @@ def start_keyed_upsert_lines(
     Lines are ordered by (file name, line number), so replaying a file, or
     receiving it late, never lets an older line win.
     """
-    table = KeyedTable(table_dir, ["match_id"], ["file", "line_no"])
+    table = _owned_table(spark, KeyedTable(table_dir, ["match_id"], ["file", "line_no"]), checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = split_fields(number_lines(batch), MATCH_DELIMITER, MATCH_FIELDS, short="skip", keep=("file", "line_no"))
@@ -181,7 +196,7 @@ def start_keyed_upsert_records(
     name: str | None = None,
 ) -> StreamingQuery:
     """Merge arriving Avro files into a keyed table; a row replaces the stored one if later in ``order``."""
-    table = KeyedTable(table_dir, key, order)
+    table = _owned_table(spark, KeyedTable(table_dir, key, order), checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(spark, batch, batch_id + 1)

@@ -107,3 +107,13 @@ def test_a_batch_cut_short_is_replaced_on_restart(spark, scratch):
     start().awaitTermination()
     schema = ", ".join(f"{c} STRING" for c in MATCH_FIELDS)
     assert bag(streams.read_batches(spark, f"{scratch}/out", MATCH_FIELDS, schema).collect()) == bag(_parsed())
+
+
+def test_a_new_checkpoint_may_not_take_over_a_keyed_table(spark, scratch):
+    import pytest
+
+    upsert = lambda ck: streams.start_keyed_upsert_lines(spark, f"{scratch}/incoming", f"{scratch}/table", f"{scratch}/{ck}")
+    _deliver(scratch, lambda: upsert("ck"))
+    with pytest.raises(ValueError):
+        upsert("other-ck")
+    upsert("ck").awaitTermination()
