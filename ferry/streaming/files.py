@@ -61,6 +61,15 @@ def _owned_table(spark: SparkSession, table: KeyedTable, checkpoint_dir: str) ->
     return table
 
 
+def _owned_outputs(spark: SparkSession, checkpoint_dir: str, *out_dirs: str) -> None:
+    """Refuse ``batch_id=<n>`` outputs that another checkpoint wrote (a new one would overwrite them)."""
+    if path_exists(spark, f"{checkpoint_dir}/offsets/0"):
+        return
+    for out_dir in out_dirs:
+        if any(d.startswith("batch_id=") for d in list_subdirs(spark, out_dir)):
+            raise ValueError(f"{out_dir} holds batches written under another checkpoint; resume with it or use a new folder")
+
+
 def start_split_files(
     spark: SparkSession,
     watch_dir: str,
@@ -80,6 +89,7 @@ def start_split_files(
     fields go to ``rejected_dir`` with their file, line number and field count.
     """
     cols = names_from(names)
+    _owned_outputs(spark, checkpoint_dir, out_dir, rejected_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Both outputs come from the same numbered lines; keep them for the batch's two writes.
@@ -135,6 +145,7 @@ def start_home_team_counts(
     lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(watch_dir)
     parsed = split_fields(lines, MATCH_DELIMITER, MATCH_FIELDS, short="skip", line_col="value")
     counts = parsed.groupBy("home_team").agg(F.count(F.lit(1)).alias("n_lines"))
+    _owned_outputs(spark, checkpoint_dir, out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write(batch.coalesce(1), Target(f"{out_dir}/batch_id={batch_id}", Format.PARQUET, mode="overwrite"))

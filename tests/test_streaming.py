@@ -117,3 +117,14 @@ def test_a_new_checkpoint_may_not_take_over_a_keyed_table(spark, scratch):
     with pytest.raises(ValueError):
         upsert("other-ck")
     upsert("ck").awaitTermination()
+
+
+def test_a_new_checkpoint_may_not_overwrite_earlier_batches(spark, scratch):
+    import pytest
+
+    start = lambda ck: streams.start_split_files(
+        spark, f"{scratch}/incoming", "::", MATCH_FIELDS, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/{ck}"
+    )
+    _deliver(scratch, lambda: start("ck"))
+    with pytest.raises(ValueError):
+        start("other-ck")
