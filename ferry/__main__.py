@@ -1,4 +1,4 @@
-"""Command line: convert a table, ingest delimited text files, or preview a table.
+"""Command line: convert a table, ingest delimited text files, preview a table, or report home matches.
 
 Examples::
 
@@ -7,6 +7,7 @@ Examples::
     python -m ferry ingest /in/dumps avro:/out/dump --delimiter '\\u0001' \\
         --names "uno dos tres cuatro cinco seis siete ocho nueve diez once" --rejected /out/rejected
     python -m ferry preview csv_header:/in/roster -n 20
+    python -m ferry home-matches /in/match-files --team "CD Montañera" --rejected /out/rejected
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import SparkSession
 
 from ferry.plans.ingest import ingest_text_files
 from ferry.plans.jobs import convert, preview
+from ferry.plans.matches import report_home_matches
+from ferry.sinks.writers import write
 from ferry.sources.formats import Format, Source, Target
-from ferry.sources.readers import load
+from ferry.sources.readers import load, read_text_lines
 
 
 def _location(text: str) -> tuple[Format, str]:
@@ -69,6 +72,12 @@ def main(argv: list[str] | None = None) -> int:
     prev.add_argument("--order-by", nargs="*", default=None)
     prev.add_argument("--read-option", action="append", default=[], metavar="KEY=VALUE")
 
+    home = commands.add_parser("home-matches", help="one team's home matches from '::'-separated match files")
+    home.add_argument("path", help="folder of match text files, plain or .gz")
+    home.add_argument("--team", required=True)
+    home.add_argument("--rejected", help="Parquet folder for lines with fewer than nine fields")
+    home.add_argument("--target", type=_location, help="write the matches here (FORMAT:PATH) instead of printing them")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ferry-{args.command}").getOrCreate()
     if args.command == "convert":
@@ -86,6 +95,13 @@ def main(argv: list[str] | None = None) -> int:
             text_copy_target=Target(args.text_copy, Format.TEXT) if args.text_copy else None,
             drop_trailing_empty=args.drop_trailing_empty,
         )
+    elif args.command == "home-matches":
+        matches = report_home_matches(spark, read_text_lines(spark, args.path), args.team, args.rejected)
+        if args.target:
+            tfmt, tpath = args.target
+            write(matches, Target(tpath, tfmt))
+        else:
+            matches.show(truncate=False)
     else:
         fmt, path = args.source
         df = load(spark, Source(path, fmt, _options(args.read_option)))

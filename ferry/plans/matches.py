@@ -46,20 +46,28 @@ def rejected_match_lines(lines: DataFrame) -> DataFrame:
     return rejected_lines(lines, MATCH_DELIMITER, len(MATCH_FIELDS))
 
 
-def home_matches_report(
-    spark: SparkSession, tables_dir: str, team: str = DEFAULT_TEAM, rejected_dir: str | None = None
+def report_home_matches(
+    spark: SparkSession, lines: DataFrame, team: str = DEFAULT_TEAM, rejected_dir: str | None = None
 ) -> DataFrame:
-    """One team's home matches, answered by parameterised SQL over the ``matches`` view.
+    """One team's home matches from a lines table, by parameterised SQL over the ``matches`` view.
 
-    Short lines are written to ``rejected_dir`` (a fresh work folder by
-    default) and the job carries on with the rest.
+    ``lines`` is any lines table (``file``, ``line_no``, ``line``): the stored
+    one, or ``read_text_lines`` over a folder of delivered text files.  Short
+    lines are written to ``rejected_dir`` (a fresh work folder by default) and
+    the job carries on with the rest.
     """
-    lines = match_lines(spark, tables_dir)
     rejected_dir = rejected_dir or new_work_dir(spark, "rejected-match-lines")
     write(rejected_match_lines(lines), Target(rejected_dir, Format.PARQUET))
     return sql_over_view(spark, parsed_matches(lines), MATCH_VIEW, HOME_TEAM_QUERY, {"team": team})
 
 
+def home_matches_report(
+    spark: SparkSession, tables_dir: str, team: str = DEFAULT_TEAM, rejected_dir: str | None = None
+) -> DataFrame:
+    """One team's home matches from the stored match lines (see ``report_home_matches``)."""
+    return report_home_matches(spark, match_lines(spark, tables_dir), team, rejected_dir)
+
+
 def parse_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All match lines as nine named strings; any line with fewer than nine fields fails the job."""
     return split_fields(match_lines(spark, tables_dir), MATCH_DELIMITER, MATCH_FIELDS, short="fail")

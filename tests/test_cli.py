@@ -22,3 +22,21 @@ def test_convert_and_ingest_from_the_command_line(spark, small_tables, scratch):
     assert main(argv) == 0
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/rows").collect()] == [("1", "x")]
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("a.txt.gz", 2, "2", 1)]
+
+
+def test_home_matches_from_text_files(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    # Made-up match lines: two home games of the team, one away, one short line.
+    lines = [
+        "1::1970-71::1::CD Malaga::Real Madrid::1::0::12/09/1970::21942000.0",
+        "2::1970-71::2::Valencia::CD Malaga::2::2::19/09/1970::22546800.0",
+        "3::1970-71::3::CD Malaga::Celta::0::3::26/09/1970::",
+        "short::line",
+    ]
+    with gzip.open(f"{scratch}/in/m.txt.gz", "wt") as fh:
+        fh.write("\n".join(lines) + "\n")
+    argv = ["home-matches", f"{scratch}/in", "--team", "CD Malaga", "--rejected", f"{scratch}/bad", "--target", f"parquet:{scratch}/out"]
+    assert main(argv) == 0
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == sorted(tuple(line.split("::")) for line in [lines[0], lines[2]])
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("m.txt.gz", 4, "short::line", 2)]
