@@ -84,6 +84,31 @@ def latest_episodes(spark: SparkSession, tables_dir: str, table_dir: str | None
     return table.merge(spark, read_table(spark, tables_dir, "episodes"), version)
 
 
+def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per show, over the newest version of each episode: episodes, rated episodes,
+    average rating, total running time, first and last air date, and
+    corrections (versions delivered beyond the first, exact copies not counted).
+
+    Versions are first reduced per episode (newest row and version count) and
+    then per show, two grouped aggregates with partial aggregation, so a show
+    holding a large share of the episodes is pre-summed in every task.
+    """
+    versions = read_table(spark, tables_dir, "episodes").dropDuplicates(["episode_id", "updated_at"])
+    per_episode = versions.groupBy("episode_id").agg(
+        F.max(F.struct("updated_at", "series", "rating", "duration_s", "air_date")).alias("v"),
+        F.count(F.lit(1)).alias("n_versions"),
+    )
+    return per_episode.groupBy(F.col("v.series").alias("series")).agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count("v.rating").alias("rated_episodes"),
+        F.avg("v.rating").alias("avg_rating"),
+        F.sum("v.duration_s").cast("bigint").alias("total_duration_s"),
+        F.min("v.air_date").alias("first_air_date"),
+        F.max("v.air_date").alias("last_air_date"),
+        (F.sum("n_versions") - F.count(F.lit(1))).cast("bigint").alias("corrections"),
+    )
+
+
 def episodes_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The episodes Parquet table with its stored schema."""
     return load(spark, Source(_table_path(tables_dir, "episodes"), Format.PARQUET))
@@ -195,6 +220,17 @@ LATEST_EPISODES_SQL = """
 SELECT DISTINCT * FROM episodes
 QUALIFY updated_at = max(updated_at) OVER (PARTITION BY episode_id)"""
 
+SERIES_SUMMARY_SQL = """
+WITH versions AS (SELECT DISTINCT ON (episode_id, updated_at) * FROM episodes),
+latest AS (
+  SELECT *, count(*) OVER (PARTITION BY episode_id) AS n_versions FROM versions
+  QUALIFY row_number() OVER (PARTITION BY episode_id ORDER BY updated_at DESC) = 1
+)
+SELECT series, count(*) AS episodes, count(rating) AS rated_episodes, avg(rating) AS avg_rating,
+       sum(duration_s) AS total_duration_s, min(air_date) AS first_air_date, max(air_date) AS last_air_date,
+       sum(n_versions) - count(*) AS corrections
+FROM latest GROUP BY series"""
+
 NO_DIFFERENCES_SQL = """
 SELECT 'source' AS side, *, CAST(0 AS BIGINT) AS extra FROM episodes WHERE false"""
 
