@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType
 from ferry.functions.fields import repair_utf8
 from ferry.operators.compare import multiset_diff
 from ferry.operators.records import USER_RECORD, avro_schema, conform, split_by_required
+from ferry.operators.sequence import with_previous
 from ferry.plans.jobs import convert, preview, read_back
 from ferry.plans.keyed import KeyedTable
 from ferry.session import new_work_dir
@@ -109,6 +110,27 @@ def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every re-delivered version of an episode with the rating of the version before it.
+
+    One row per version that has an earlier version (by updated_at) of the
+    same episode; exact copies count once.  ``rating_change`` is the rating
+    minus the previous rating (null when either is unknown).  The previous
+    version comes from ``with_previous``, so an episode with very many
+    versions is still spread over several tasks.
+    """
+    versions = read_table(spark, tables_dir, "episodes").dropDuplicates(["episode_id", "updated_at"])
+    linked = with_previous(versions, ["episode_id"], ["updated_at"], ["rating"])
+    return linked.where(F.col("has_previous")).select(
+        "episode_id",
+        "updated_at",
+        "title",
+        "previous_rating",
+        "rating",
+        (F.col("rating") - F.col("previous_rating")).alias("rating_change"),
+    )
+
+
 def episodes_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The episodes Parquet table with its stored schema."""
     return load(spark, Source(_table_path(tables_dir, "episodes"), Format.PARQUET))
@@ -231,6 +253,16 @@ SELECT series, count(*) AS episodes, count(rating) AS rated_episodes, avg(rating
        sum(n_versions) - count(*) AS corrections
 FROM latest GROUP BY series"""
 
+RATING_HISTORY_SQL = """
+WITH versions AS (SELECT DISTINCT ON (episode_id, updated_at) * FROM episodes),
+linked AS (
+  SELECT episode_id, updated_at, title, rating,
+         lag(rating) OVER w AS previous_rating, lag(updated_at) OVER w AS previous_at
+  FROM versions WINDOW w AS (PARTITION BY episode_id ORDER BY updated_at)
+)
+SELECT episode_id, updated_at, title, previous_rating, rating, rating - previous_rating AS rating_change
+FROM linked WHERE previous_at IS NOT NULL"""
+
 NO_DIFFERENCES_SQL = """
 SELECT 'source' AS side, *, CAST(0 AS BIGINT) AS extra FROM episodes WHERE false"""
 

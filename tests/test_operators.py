@@ -128,3 +128,23 @@ def test_join_small_broadcasts_only_below_the_limit(spark):
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
     assert broadcast.where("name IS NULL").count() == 10
+
+
+def test_with_previous_matches_a_plain_scan_even_for_a_hot_key(spark):
+    from ferry.operators.sequence import with_previous
+
+    rng = random.Random(3)
+    # Made-up versions: key "hot" holds most rows, the rest are spread thin.
+    rows = [("hot", t, rng.choice([None, 1.5, 2.0, 7.25])) for t in range(400)]
+    rows += [(f"k{i}", t, float(t)) for i in range(60) for t in range(rng.randrange(1, 4))]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "k string, t int, r double")
+    got = with_previous(df, ["k"], ["t"], ["r", "t"], partitions=7).collect()
+    expected = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        for prev, cur in zip([None] + seq[:-1], seq):
+            expected[(k, cur[1])] = (None if prev is None else prev[2], None if prev is None else prev[1], prev is not None)
+    assert len(got) == len(rows)
+    for row in got:
+        assert (row["previous_r"], row["previous_t"], row["has_previous"]) == expected[(row["k"], row["t"])]

@@ -34,6 +34,7 @@ CASES = [
     (tables.episodes_preview, tables.FIRST_EPISODES_SQL),
     (tables.latest_episodes, tables.LATEST_EPISODES_SQL),
     (tables.series_summary, tables.SERIES_SUMMARY_SQL),
+    (tables.rating_history, tables.RATING_HISTORY_SQL),
     (tables.episodes_scan, tables.ALL_EPISODES_SQL),
     (tables.episodes_to_parquet, tables.ALL_EPISODES_SQL),
     (tables.episodes_to_avro, tables.ALL_EPISODES_SQL),
