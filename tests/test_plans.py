@@ -83,3 +83,11 @@ def test_season_filter_prunes_to_one_folder(spark, small_tables, scratch):
     folders = {name for name in __import__("os").listdir(out) if name.startswith("season=")}
     assert len(folders) == table.select("season").distinct().count()
     assert one.count() == table.where(F.col("season") == season).count()
+
+
+def test_top_k_is_limited_per_task_before_the_shuffle(spark, small_tables):
+    text = plan(dumps.top_scorers(spark, small_tables))
+    exchange = text.index("Exchange hashpartitioning(season")
+    # The plan prints top-down: the partial limit must sit below (after) the shuffle into seasons.
+    assert text.index("row_number(), 10, Partial") > exchange
+    assert text.index("row_number(), 10, Final") < exchange
