@@ -8,10 +8,10 @@ which is the strict parser).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferry.functions.fields import repair_utf8
+from ferry.functions.fields import repair_utf8, strict_date
 from ferry.operators.latest import keep_latest
 from ferry.operators.joins import join_small
 from ferry.operators.profile import reconciliation, repeat_report
@@ -281,6 +281,32 @@ def match_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(*MATCH_FIELDS, "stadium", "capacity")
 
 
+def late_match_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match lines whose date is earlier than a date already delivered in an earlier file.
+
+    Files are taken in name order.  A file's watermark is the latest valid
+    match date of all earlier files; a parsed line with a valid date before
+    its file's watermark is late, by ``days_late`` days.  Watermarks need one
+    row per file (the latest date of each file, then a running maximum over
+    files), which is joined back with a size-checked broadcast.
+    """
+    lines = parsed_matches(match_lines(spark, tables_dir), keep_position=True).select(
+        "file", "line_no", "match_id", strict_date("match_date", "dd/MM/yyyy").alias("match_date")
+    )
+    per_file = lines.groupBy("file").agg(F.max("match_date").alias("_latest"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_file.select(F.col("file").alias("_file"), F.max("_latest").over(earlier).alias("watermark"))
+    joined = join_small(lines, marks, lines["file"] == marks["_file"], "inner")
+    return joined.where(F.col("match_date") < F.col("watermark")).select(
+        "file",
+        "line_no",
+        "match_id",
+        "match_date",
+        "watermark",
+        F.datediff("watermark", "match_date").alias("days_late"),
+    )
+
+
 def delivery_repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per match file: lines in, lines repeating its own earlier lines, lines first sent in an earlier file."""
     return repeat_report(match_lines(spark, tables_dir))
@@ -305,3 +331,17 @@ venues AS (
   QUALIFY row_number() OVER (PARTITION BY name ORDER BY team_id) = 1
 )
 SELECT {_NINE}, v.stadium, v.capacity FROM parsed p LEFT JOIN venues v ON p.home_team = v.club"""
+
+LATE_MATCH_LINES_SQL = _PARSED_MATCHES_CTE + """,
+dated AS (
+  SELECT file, line_no, match_id,
+         CASE WHEN regexp_full_match(match_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+              THEN CAST(try_strptime(match_date, '%d/%m/%Y') AS DATE) END AS match_date
+  FROM parsed
+),
+marks AS (
+  SELECT file, max(latest) OVER (ORDER BY file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM (SELECT file, max(match_date) AS latest FROM dated GROUP BY file)
+)
+SELECT d.file, d.line_no, d.match_id, d.match_date, m.watermark, datediff('day', d.match_date, m.watermark) AS days_late
+FROM dated d JOIN marks m USING (file) WHERE d.match_date < m.watermark"""

@@ -23,6 +23,7 @@ CASES = [
     (matches.match_lines_to_text, matches.MATCH_LINES_TEXT_SQL),
     (matches.delivery_repeat_report, matches.DELIVERY_REPEATS_SQL),
     (matches.match_venues, matches.MATCH_VENUES_SQL),
+    (matches.late_match_lines, matches.LATE_MATCH_LINES_SQL),
     (dumps.quarantine_dump_lines, dumps.REJECTED_DUMP_LINES_SQL),
     (dumps.appearances, dumps.APPEARANCES_SQL),
     (dumps.dump_widths, dumps.DUMP_WIDTHS_SQL),
