@@ -288,7 +288,9 @@ def late_match_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     match date of all earlier files; a parsed line with a valid date before
     its file's watermark is late, by ``days_late`` days.  Watermarks need one
     row per file (the latest date of each file, then a running maximum over
-    files), which is joined back with a size-checked broadcast.
+    files).  That table is derived in the same job, so the join is left to
+    adaptive execution, which broadcasts it once its measured size is known to
+    be under the threshold and shuffles otherwise.
     """
     lines = parsed_matches(match_lines(spark, tables_dir), keep_position=True).select(
         "file", "line_no", "match_id", strict_date("match_date", "dd/MM/yyyy").alias("match_date")
@@ -296,7 +298,7 @@ def late_match_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = lines.groupBy("file").agg(F.max("match_date").alias("_latest"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_file.select(F.col("file").alias("_file"), F.max("_latest").over(earlier).alias("watermark"))
-    joined = join_small(lines, marks, lines["file"] == marks["_file"], "inner")
+    joined = lines.join(marks, lines["file"] == marks["_file"], "inner")
     return joined.where(F.col("match_date") < F.col("watermark")).select(
         "file",
         "line_no",
