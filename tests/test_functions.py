@@ -50,6 +50,7 @@ def test_null_marker(spark):
 
 
 def test_repair_utf8_replaces_each_invalid_sequence(spark):
+    # Made-up byte strings, two of them deliberately corrupted.
     values = [b"Caf\xc3\xa9", b"Bavi\xf1a", b"\xff\xfeok", None]
     got = _one(spark, values, repair_utf8("v"), "v binary")
     assert got == ["Café", "Bavi�a", "��ok", None]
