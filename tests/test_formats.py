@@ -230,3 +230,26 @@ def test_missing_source_fails_before_anything_is_written(spark, scratch):
         convert(spark, Source(f"{scratch}/nothing-here", Format.PARQUET), Target(f"{scratch}/out", Format.AVRO))
     assert "PATH_NOT_FOUND" in str(err.value)
     assert not os.path.exists(f"{scratch}/out")
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.lists(st.text(alphabet="ab:ñ ", max_size=30), max_size=40), min_size=1, max_size=4),
+    st.integers(min_value=40, max_value=400),
+)
+def test_line_numbers_hold_for_any_split_size(spark, files, split_bytes):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="ferry-lines-")
+    want = []
+    for i, lines in enumerate(files):
+        with open(f"{folder}/f{i}.txt", "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+        want.extend((f"f{i}.txt", n, line) for n, line in enumerate(lines, 1))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = read_text_lines(spark, folder).collect() if want else []
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(tuple(r) for r in got) == sorted(want)
