@@ -40,3 +40,9 @@ def test_home_matches_from_text_files(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == sorted(tuple(line.split("::")) for line in [lines[0], lines[2]])
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("m.txt.gz", 4, "short::line", 2)]
+
+
+def test_preview_prints_schema_and_rows(spark, small_tables, capsys):
+    assert main(["preview", f"parquet:{small_tables}/episodes.parquet", "-n", "3", "--order-by", "episode_id"]) == 0
+    out = capsys.readouterr().out
+    assert "episode_id: long" in out and "updated_at: timestamp" in out
