@@ -1,11 +1,19 @@
-"""A keyed table kept as numbered, immutable versions.
-
-Each merge writes a complete new version ``v=<n>`` from the newest committed
-version below ``n`` plus the incoming rows, and Spark's commit protocol marks
-it committed (``_SUCCESS``) only when every task has finished.  A merge that
-dies half-way leaves an uncommitted folder that readers ignore and that a rerun
-of the same ``n`` replaces, so re-applying a delivery or a streaming
-micro-batch is harmless.
+"""A keyed table kept as immutable base versions plus small change batches.
+
+Layout under the table's root:
+
+* ``v=<n>``: a complete table (one row per key) covering every change batch
+  numbered below ``n``;
+* ``changes/batch=<b>``: the rows of one delivery or streaming micro-batch,
+  already reduced to one row per key.
+
+Every folder counts only once Spark's commit protocol has marked it
+committed (``_SUCCESS``).  The table is the newest base merged with the
+committed change batches at or after its number, the row greatest in
+``order`` winning per key.  Writing a change batch costs only its own rows;
+``compact`` folds the changes into a new base.  Each write replaces its own
+numbered folder, so re-applying a delivery or replaying a micro-batch after a
+stop is harmless, and a half-written folder is never read.
 """
 
 from __future__ import annotations
@@ -28,28 +36,57 @@ class KeyedTable:
         self.key = list(key)
         self.order = list(order)
 
-    def _committed(self, spark: SparkSession) -> list[int]:
-        versions = []
-        for name in list_subdirs(spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit():
-                if path_exists(spark, f"{self.root}/{name}/_SUCCESS"):
-                    versions.append(int(name[2:]))
-        return sorted(versions)
+    def _numbered(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
+        found = []
+        for name in list_subdirs(spark, folder):
+            number = name[len(prefix):]
+            if name.startswith(prefix) and number.isdigit() and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+                found.append(int(number))
+        return sorted(found)
 
     def latest_version(self, spark: SparkSession, below: int | None = None) -> int | None:
-        """The newest committed version (below ``below`` when given), or None."""
-        versions = [v for v in self._committed(spark) if below is None or v < below]
+        """The newest committed base version (below ``below`` when given), or None."""
+        versions = [v for v in self._numbered(spark, self.root, "v=") if below is None or v < below]
         return versions[-1] if versions else None
 
+    def change_batches(self, spark: SparkSession) -> list[int]:
+        """Numbers of the committed change batches."""
+        return self._numbered(spark, f"{self.root}/changes", "batch=")
+
+    def is_empty(self, spark: SparkSession) -> bool:
+        """True when no base version and no change batch has been committed."""
+        return self.latest_version(spark) is None and not self.change_batches(spark)
+
+    def _state(self, spark: SparkSession, below: int | None) -> DataFrame | None:
+        base = self.latest_version(spark, below)
+        start = base or 0
+        batches = [b for b in self.change_batches(spark) if b >= start and (below is None or b < below)]
+        parts = [f"{self.root}/v={base}"] if base is not None else []
+        parts += [f"{self.root}/changes/batch={b}" for b in batches]
+        if not parts:
+            return None
+        rows = spark.read.parquet(*parts)
+        return rows if not batches else keep_latest(rows, self.key, self.order)
+
     def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
-        """The newest committed version as a DataFrame, or None for an empty table."""
-        v = self.latest_version(spark, below)
-        return None if v is None else spark.read.parquet(f"{self.root}/v={v}")
+        """The table (everything numbered below ``below`` when given), or None while it is empty."""
+        return self._state(spark, below)
 
     def merge(self, spark: SparkSession, incoming: DataFrame, version: int) -> DataFrame:
-        """Write version ``version``: the newest committed version below it merged with ``incoming``."""
-        current = self.read(spark, below=version)
+        """Write base version ``version``: everything numbered below it merged with ``incoming``."""
+        current = self._state(spark, version)
         rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
         path = f"{self.root}/v={version}"
         write(keep_latest(rows, self.key, self.order), Target(path, Format.PARQUET, mode="overwrite"))
         return spark.read.parquet(path)
+
+    def append(self, spark: SparkSession, incoming: DataFrame, batch: int) -> None:
+        """Write change batch ``batch`` (its rows reduced to one per key); costs only those rows."""
+        path = f"{self.root}/changes/batch={batch}"
+        write(keep_latest(incoming, self.key, self.order), Target(path, Format.PARQUET, mode="overwrite"))
+
+    def compact(self, spark: SparkSession, version: int) -> None:
+        """Fold everything numbered below ``version`` into base version ``version``."""
+        current = self._state(spark, version)
+        if current is not None:
+            write(current, Target(f"{self.root}/v={version}", Format.PARQUET, mode="overwrite"))

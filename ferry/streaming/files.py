@@ -6,7 +6,7 @@ unfinished micro-batch is replayed with exactly the same files, and each job's
 output is written so that a replay replaces rather than repeats:
 
 * ``foreachBatch`` jobs write micro-batch ``n`` into ``<out>/batch_id=<n>`` in
-  overwrite mode (or a new keyed-table version ``n + 1``), so the table seen by
+  overwrite mode (or as keyed-table change batch ``n``), so the table seen by
   readers holds every file exactly once;
 * the plain filters and conversions use Spark's file sink, whose own log makes
   the output exactly-once.
@@ -53,7 +53,7 @@ def _owned_table(spark: SparkSession, table: KeyedTable, checkpoint_dir: str) ->
     another checkpoint would be overwritten from version 1.  A checkpoint that
     has not planned a batch yet may only start on an empty table.
     """
-    if not path_exists(spark, f"{checkpoint_dir}/offsets/0") and table.latest_version(spark) is not None:
+    if not path_exists(spark, f"{checkpoint_dir}/offsets/0") and not table.is_empty(spark):
         raise ValueError(
             f"{table.root} already holds versions written under another checkpoint; "
             "resume with that checkpoint or merge into a new table folder"
@@ -70,6 +70,13 @@ def _owned_outputs(spark: SparkSession, checkpoint_dir: str, *out_dirs: str) ->
             raise ValueError(f"{out_dir} holds batches written under another checkpoint; resume with it or use a new folder")
 
 
+def _apply(spark: SparkSession, table: KeyedTable, rows: DataFrame, batch_id: int, compact_every: int) -> None:
+    """Write micro-batch ``batch_id`` as a change batch; every ``compact_every`` batches fold them into a base."""
+    table.append(spark, rows, batch_id)
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        table.compact(spark, batch_id + 1)
+
+
 def start_split_files(
     spark: SparkSession,
     watch_dir: str,
@@ -161,17 +168,20 @@ def start_keyed_upsert_lines(
     trigger: Trigger = AVAILABLE_NOW,
     max_files_per_trigger: int = 1,
     name: str | None = None,
+    compact_every: int = 16,
 ) -> StreamingQuery:
     """Merge arriving match files into a table keyed by match_id; the last delivered line wins.
 
     Lines are ordered by (file name, line number), so replaying a file, or
-    receiving it late, never lets an older line win.
+    receiving it late, never lets an older line win.  Each micro-batch is
+    written as a change batch of the ``KeyedTable`` (cost: its own rows), and
+    every ``compact_every`` batches the changes are folded into a new base.
     """
     table = _owned_table(spark, KeyedTable(table_dir, ["match_id"], ["file", "line_no"]), checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = split_fields(number_lines(batch), MATCH_DELIMITER, MATCH_FIELDS, short="skip", keep=("file", "line_no"))
-        table.merge(spark, parsed, batch_id + 1)
+        _apply(spark, table, parsed, batch_id, compact_every)
 
     raw = _text_stream(spark, watch_dir, max_files_per_trigger)
     return _writer(raw, checkpoint_dir, trigger, name).foreachBatch(handle).start()
@@ -205,12 +215,17 @@ def start_keyed_upsert_records(
     trigger: Trigger = AVAILABLE_NOW,
     max_files_per_trigger: int = 1,
     name: str | None = None,
+    compact_every: int = 16,
 ) -> StreamingQuery:
-    """Merge arriving Avro files into a keyed table; a row replaces the stored one if later in ``order``."""
+    """Merge arriving Avro files into a keyed table; a row replaces the stored one if later in ``order``.
+
+    Micro-batches are written as change batches and folded into a new base
+    every ``compact_every`` batches (see ``KeyedTable``).
+    """
     table = _owned_table(spark, KeyedTable(table_dir, key, order), checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(spark, batch, batch_id + 1)
+        _apply(spark, table, batch, batch_id, compact_every)
 
     stream = (
         spark.readStream.format(AVRO_FORMAT).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).load(watch_dir)

@@ -148,3 +148,30 @@ def test_with_previous_matches_a_plain_scan_even_for_a_hot_key(spark):
     assert len(got) == len(rows)
     for row in got:
         assert (row["previous_r"], row["previous_t"], row["has_previous"]) == expected[(row["k"], row["t"])]
+
+
+def test_keyed_table_change_batches_and_compaction(spark, scratch):
+    rng = random.Random(11)
+    schema = "id string, file string, line_no int, goals int"
+    batches = [[(str(rng.randrange(15)), f"f{b}", n, rng.randrange(5)) for n in range(1, 12)] for b in range(7)]
+    table = KeyedTable(f"{scratch}/t", ["id"], ["file", "line_no"])
+    assert table.is_empty(spark) and table.read(spark) is None
+    for b, rows in enumerate(batches):
+        table.append(spark, spark.createDataFrame(rows, schema), b)
+        if (b + 1) % 3 == 0:
+            table.compact(spark, b + 1)
+    table.append(spark, spark.createDataFrame(batches[4], schema), 4)
+    # Made-up leftovers of a change batch that never committed: no _SUCCESS, so never read.
+    spark.createDataFrame([("0", "zz", 1, 99)], schema).write.parquet(f"{scratch}/t/changes/batch=7")
+    import os
+
+    os.remove(f"{scratch}/t/changes/batch=7/_SUCCESS")
+    brute = {}
+    for row in sorted(itertools.chain(*batches), key=lambda r: (r[1], r[2])):
+        brute[row[0]] = row
+    assert table.latest_version(spark) == 6 and table.change_batches(spark) == list(range(7))
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == sorted(brute.values())
+    before_five = {}
+    for row in sorted(itertools.chain(*batches[:5]), key=lambda r: (r[1], r[2])):
+        before_five[row[0]] = row
+    assert sorted(tuple(r) for r in table.read(spark, below=5).collect()) == sorted(before_five.values())
