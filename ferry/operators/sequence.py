@@ -30,7 +30,8 @@ def with_previous(
     is bounded).  Rows then meet their predecessor through an equi-join on the
     unique number, and the values are kept only where the key matches.  The
     numbered rows are checkpointed so that both sides of the join see the same
-    numbers.  ``has_previous`` tells whether a predecessor exists.
+    numbers.  ``has_previous`` tells whether a predecessor exists; a row whose
+    key holds a null never has one.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
