@@ -1,4 +1,4 @@
-"""Command line: convert a table, ingest delimited text files, preview a table, or report home matches.
+"""Command line: convert, ingest delimited text files, preview a table, report home matches, or run SQL.
 
 Examples::
 
@@ -8,6 +8,8 @@ Examples::
         --names "uno dos tres cuatro cinco seis siete ocho nueve diez once" --rejected /out/rejected
     python -m ferry preview csv_header:/in/roster -n 20
     python -m ferry home-matches /in/match-files --team "CD Montañera" --rejected /out/rejected
+    python -m ferry sql /warehouse "SELECT season, count(*) FROM matches WHERE home_team = :team GROUP BY season" \
+        --param team="CD Montañera"
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import SparkSession
 from ferry.plans.ingest import ingest_text_files
 from ferry.plans.jobs import convert, preview
 from ferry.plans.matches import report_home_matches
+from ferry.plans.views import run_sql
 from ferry.sinks.writers import write
 from ferry.sources.formats import Format, Source, Target
 from ferry.sources.readers import load, read_text_lines
@@ -78,6 +81,12 @@ def main(argv: list[str] | None = None) -> int:
     home.add_argument("--rejected", help="Parquet folder for lines with fewer than nine fields")
     home.add_argument("--target", type=_location, help="write the matches here (FORMAT:PATH) instead of printing them")
 
+    sql = commands.add_parser("sql", help="run Spark SQL over views of the stored deliveries")
+    sql.add_argument("tables_dir", help="folder holding match_lines.parquet, dump_lines.parquet, ...")
+    sql.add_argument("query", help="views: matches, rejected_match_lines, appearances, episodes, users, clubs")
+    sql.add_argument("--param", action="append", default=[], metavar="KEY=VALUE", help="named parameter for :KEY")
+    sql.add_argument("--target", type=_location, help="write the result here (FORMAT:PATH) instead of printing it")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ferry-{args.command}").getOrCreate()
     if args.command == "convert":
@@ -95,6 +104,13 @@ def main(argv: list[str] | None = None) -> int:
             text_copy_target=Target(args.text_copy, Format.TEXT) if args.text_copy else None,
             drop_trailing_empty=args.drop_trailing_empty,
         )
+    elif args.command == "sql":
+        result = run_sql(spark, args.tables_dir, args.query, _options(args.param))
+        if args.target:
+            tfmt, tpath = args.target
+            write(result, Target(tpath, tfmt))
+        else:
+            result.show(truncate=False)
     elif args.command == "home-matches":
         matches = report_home_matches(spark, read_text_lines(spark, args.path), args.team, args.rejected)
         if args.target:

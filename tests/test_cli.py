@@ -46,3 +46,18 @@ def test_preview_prints_schema_and_rows(spark, small_tables, capsys):
     assert main(["preview", f"parquet:{small_tables}/episodes.parquet", "-n", "3", "--order-by", "episode_id"]) == 0
     out = capsys.readouterr().out
     assert "episode_id: long" in out and "updated_at: timestamp" in out
+
+
+def test_sql_over_the_delivery_views(spark, tables, scratch):
+    from ferry.plans import matches
+    from ferry.plans.views import run_sql
+    from tests.conftest import duck_rows
+
+    query = "SELECT * FROM matches WHERE home_team = :team"
+    got = run_sql(spark, tables, query, {"team": "CD Montañera"}).collect()
+    assert bag(got) == bag(duck_rows(tables, matches.HOME_MATCHES_SQL))
+    joined = run_sql(spark, tables, "SELECT count(*) FROM appearances a JOIN clubs c ON a.team = c.name").first()[0]
+    assert joined > 0
+    argv = ["sql", tables, "SELECT season, count(*) AS n FROM matches GROUP BY season", "--target", f"parquet:{scratch}/by-season"]
+    assert main(argv) == 0
+    assert spark.read.parquet(f"{scratch}/by-season").agg({"n": "sum"}).first()[0] == len(duck_rows(tables, matches.ALL_PARSED_MATCHES_SQL))
