@@ -1,4 +1,4 @@
-"""Command line: convert, ingest delimited text files, preview a table, report home matches, or run SQL.
+"""Command line: convert, verify, ingest delimited text files, preview a table, report home matches, or run SQL.
 
 Examples::
 
@@ -8,6 +8,7 @@ Examples::
         --names "uno dos tres cuatro cinco seis siete ocho nueve diez once" --rejected /out/rejected
     python -m ferry preview csv_header:/in/roster -n 20
     python -m ferry home-matches /in/match-files --team "CD Montañera" --rejected /out/rejected
+    python -m ferry verify parquet:/in/episodes avro:/out/episodes
     python -m ferry sql /warehouse "SELECT season, count(*) FROM matches WHERE home_team = :team GROUP BY season" \
         --param team="CD Montañera"
 """
@@ -20,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ferry.plans.ingest import ingest_text_files
+from ferry.operators.compare import multiset_diff
 from ferry.plans.jobs import convert, preview
 from ferry.plans.matches import report_home_matches
 from ferry.plans.views import run_sql
@@ -87,6 +89,11 @@ def main(argv: list[str] | None = None) -> int:
     sql.add_argument("--param", action="append", default=[], metavar="KEY=VALUE", help="named parameter for :KEY")
     sql.add_argument("--target", type=_location, help="write the result here (FORMAT:PATH) instead of printing it")
 
+    ver = commands.add_parser("verify", help="list rows whose number of copies differs between two tables")
+    ver.add_argument("source", type=_location)
+    ver.add_argument("target", type=_location)
+    ver.add_argument("--target", dest="report", type=_location, help="write the differences here (FORMAT:PATH)")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ferry-{args.command}").getOrCreate()
     if args.command == "convert":
@@ -104,6 +111,17 @@ def main(argv: list[str] | None = None) -> int:
             text_copy_target=Target(args.text_copy, Format.TEXT) if args.text_copy else None,
             drop_trailing_empty=args.drop_trailing_empty,
         )
+    elif args.command == "verify":
+        (sfmt, spath), (tfmt, tpath) = args.source, args.target
+        source = load(spark, Source(spath, sfmt))
+        target = load(spark, Source(tpath, tfmt, schema=source.schema if tfmt in (Format.CSV, Format.JSON) else None))
+        target = target.select(*[target[f.name].cast(f.dataType).alias(f.name) for f in source.schema.fields])
+        differences = multiset_diff(source, target)
+        if args.report:
+            rfmt, rpath = args.report
+            write(differences, Target(rpath, rfmt))
+        else:
+            differences.show(truncate=False)
     elif args.command == "sql":
         result = run_sql(spark, args.tables_dir, args.query, _options(args.param))
         if args.target:

@@ -61,3 +61,11 @@ def test_sql_over_the_delivery_views(spark, tables, scratch):
     argv = ["sql", tables, "SELECT season, count(*) AS n FROM matches GROUP BY season", "--target", f"parquet:{scratch}/by-season"]
     assert main(argv) == 0
     assert spark.read.parquet(f"{scratch}/by-season").agg({"n": "sum"}).first()[0] == len(duck_rows(tables, matches.ALL_PARSED_MATCHES_SQL))
+
+
+def test_verify_reports_no_differences_after_a_conversion(spark, small_tables, scratch):
+    assert main(["convert", f"parquet:{small_tables}/episodes.parquet", f"avro:{scratch}/episodes"]) == 0
+    argv = ["verify", f"parquet:{small_tables}/episodes.parquet", f"avro:{scratch}/episodes", "--target", f"parquet:{scratch}/diff"]
+    assert main(argv) == 0
+    assert spark.read.parquet(f"{scratch}/diff").count() == 0
+    assert main(["verify", f"parquet:{small_tables}/episodes.parquet", f"parquet:{small_tables}/episodes.parquet"]) == 0
