@@ -253,3 +253,17 @@ def test_line_numbers_hold_for_any_split_size(spark, files, split_bytes):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_overlap_guard_sees_through_path_spellings(spark, table, scratch):
+    from ferry.plans.jobs import compact
+
+    write(table, Target(f"{scratch}/data/p", Format.PARQUET))
+    written = spark.read.parquet(f"{scratch}/data/p")
+    for spelling in (f"file://{scratch}/data", f"{scratch}/data/", f"file:{scratch}/data/p"):
+        with pytest.raises(TargetOverlapsSource):
+            write(written, Target(spelling, Format.PARQUET, mode="overwrite"))
+    assert spark.read.parquet(f"{scratch}/data/p").count() == len(ROWS)
+    write(written, Target(f"{scratch}/data-copy", Format.PARQUET, mode="overwrite"))
+    with pytest.raises(ValueError):
+        compact(spark, Source(f"{scratch}/data/p", Format.PARQUET), Target(f"{scratch}/c", Format.PARQUET), 0)
