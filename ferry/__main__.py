@@ -1,4 +1,4 @@
-"""Command line: convert, verify, ingest delimited text files, preview a table, report home matches, or run SQL.
+"""Command line: convert, verify, ingest or watch delimited text files, preview, report home matches, run SQL.
 
 Examples::
 
@@ -9,6 +9,9 @@ Examples::
     python -m ferry preview csv_header:/in/roster -n 20
     python -m ferry home-matches /in/match-files --team "CD Montañera" --rejected /out/rejected
     python -m ferry verify parquet:/in/episodes avro:/out/episodes
+    python -m ferry watch /landing/matches parquet:/tables/matches --delimiter '::' \
+        --names "match_id season matchday home_team away_team home_goals away_goals match_date epoch_text" \
+        --rejected /tables/match-rejects --checkpoint /checkpoints/matches --every "1 minute"
     python -m ferry sql /warehouse "SELECT season, count(*) FROM matches WHERE home_team = :team GROUP BY season" \
         --param team="CD Montañera"
 """
@@ -28,6 +31,7 @@ from ferry.plans.views import run_sql
 from ferry.sinks.writers import write
 from ferry.sources.formats import Format, Source, Target
 from ferry.sources.readers import load, read_text_lines
+from ferry.streaming.files import start_split_files
 
 
 def _location(text: str) -> tuple[Format, str]:
@@ -94,6 +98,16 @@ def main(argv: list[str] | None = None) -> int:
     ver.add_argument("target", type=_location)
     ver.add_argument("--target", dest="report", type=_location, help="write the differences here (FORMAT:PATH)")
 
+    watch = commands.add_parser("watch", help="split delimited files as they arrive in a folder (Structured Streaming)")
+    watch.add_argument("incoming", help="watched folder; files must appear atomically (write elsewhere, then move)")
+    watch.add_argument("target", type=_location, help="FORMAT:PATH for accepted rows, one batch_id=<n> folder per micro-batch")
+    watch.add_argument("--delimiter", required=True, type=_delimiter)
+    watch.add_argument("--names", required=True, help="space-separated column names")
+    watch.add_argument("--rejected", required=True, help="Parquet folder for lines with too few fields")
+    watch.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    watch.add_argument("--every", default=None, help="trigger interval such as '30 seconds'; default: process what is there and stop")
+    watch.add_argument("--files-per-batch", type=int, default=1)
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ferry-{args.command}").getOrCreate()
     if args.command == "convert":
@@ -111,6 +125,22 @@ def main(argv: list[str] | None = None) -> int:
             text_copy_target=Target(args.text_copy, Format.TEXT) if args.text_copy else None,
             drop_trailing_empty=args.drop_trailing_empty,
         )
+    elif args.command == "watch":
+        tfmt, tpath = args.target
+        trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+        query = start_split_files(
+            spark,
+            args.incoming,
+            args.delimiter,
+            args.names,
+            tpath,
+            args.rejected,
+            args.checkpoint,
+            out_format=tfmt,
+            trigger=trigger,
+            max_files_per_trigger=args.files_per_batch,
+        )
+        query.awaitTermination()
     elif args.command == "verify":
         (sfmt, spath), (tfmt, tpath) = args.source, args.target
         source = load(spark, Source(spath, sfmt))

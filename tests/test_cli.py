@@ -69,3 +69,19 @@ def test_verify_reports_no_differences_after_a_conversion(spark, small_tables, s
     assert main(argv) == 0
     assert spark.read.parquet(f"{scratch}/diff").count() == 0
     assert main(["verify", f"parquet:{small_tables}/episodes.parquet", f"parquet:{small_tables}/episodes.parquet"]) == 0
+
+
+def test_watch_processes_arrived_files_once(spark, scratch):
+    os.makedirs(f"{scratch}/incoming")
+    # Made-up arriving file: one full line and one short line.
+    with open(f"{scratch}/incoming/a.txt", "w") as fh:
+        fh.write("1::x::y\nshort\n")
+    argv = [
+        "watch", f"{scratch}/incoming", f"parquet:{scratch}/rows", "--delimiter", "::", "--names", "a b c",
+        "--rejected", f"{scratch}/bad", "--checkpoint", f"{scratch}/ck",
+    ]
+    assert main(argv) == 0
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/rows").select("a", "b", "c").collect()] == [("1", "x", "y")]
+    assert main(argv) == 0
+    assert spark.read.parquet(f"{scratch}/rows").count() == 1
+    assert [r["line"] for r in spark.read.parquet(f"{scratch}/bad").collect()] == ["short"]
