@@ -23,7 +23,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ferry.plans.ingest import ingest_text_files
+from ferry.plans.ingest import ingest_files_resumably, ingest_text_files
 from ferry.operators.compare import multiset_diff
 from ferry.plans.jobs import convert, preview
 from ferry.plans.matches import report_home_matches
@@ -75,6 +75,13 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--text-copy", help="folder for a decompressed copy of the lines")
     ing.add_argument("--drop-trailing-empty", action="store_true", help="drop trailing empty fields, as the JVM's String.split does")
 
+    res = commands.add_parser("ingest-resumable", help="ingest delimited files into Avro, resuming after a stop")
+    res.add_argument("path", help="folder of delivered files, plain or .gz")
+    res.add_argument("out_dir", help="folder for data/ (Avro), rejected/ and commits/")
+    res.add_argument("--delimiter", required=True, type=_delimiter)
+    res.add_argument("--names", required=True, help="space-separated column names")
+    res.add_argument("--files-per-commit", type=int, default=64)
+
     prev = commands.add_parser("preview", help="print the schema and the first rows of a table")
     prev.add_argument("source", type=_location)
     prev.add_argument("-n", type=int, default=20)
@@ -125,6 +132,8 @@ def main(argv: list[str] | None = None) -> int:
             text_copy_target=Target(args.text_copy, Format.TEXT) if args.text_copy else None,
             drop_trailing_empty=args.drop_trailing_empty,
         )
+    elif args.command == "ingest-resumable":
+        ingest_files_resumably(spark, args.path, args.delimiter, args.names, args.out_dir, args.files_per_commit)
     elif args.command == "watch":
         tfmt, tpath = args.target
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}

@@ -85,3 +85,15 @@ def test_watch_processes_arrived_files_once(spark, scratch):
     assert main(argv) == 0
     assert spark.read.parquet(f"{scratch}/rows").count() == 1
     assert [r["line"] for r in spark.read.parquet(f"{scratch}/bad").collect()] == ["short"]
+
+
+def test_resumable_ingest_from_the_command_line(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for i in range(3):
+        with gzip.open(f"{scratch}/in/d{i}.txt.gz", "wt") as fh:
+            fh.write(f"{i}\x01a\x01b\nshort\n")
+    argv = ["ingest-resumable", f"{scratch}/in", f"{scratch}/out", "--delimiter", "\\u0001", "--names", "x y z", "--files-per-commit", "2"]
+    assert main(argv) == 0
+    assert main(argv) == 0
+    rows = spark.read.format("org.apache.spark.sql.avro.AvroFileFormat").load(f"{scratch}/out/data").select("x", "y", "z")
+    assert sorted(tuple(r) for r in rows.collect()) == [(str(i), "a", "b") for i in range(3)]
