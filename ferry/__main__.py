@@ -9,10 +9,10 @@ Examples::
     python -m ferry preview csv_header:/in/roster -n 20
     python -m ferry home-matches /in/match-files --team "CD Montañera" --rejected /out/rejected
     python -m ferry verify parquet:/in/episodes avro:/out/episodes
-    python -m ferry watch /landing/matches parquet:/tables/matches --delimiter '::' \
-        --names "match_id season matchday home_team away_team home_goals away_goals match_date epoch_text" \
+    python -m ferry watch /landing/matches parquet:/tables/matches --delimiter '::' \\
+        --names "match_id season matchday home_team away_team home_goals away_goals match_date epoch_text" \\
         --rejected /tables/match-rejects --checkpoint /checkpoints/matches --every "1 minute"
-    python -m ferry sql /warehouse "SELECT season, count(*) FROM matches WHERE home_team = :team GROUP BY season" \
+    python -m ferry sql /warehouse "SELECT season, count(*) FROM matches WHERE home_team = :team GROUP BY season" \\
         --param team="CD Montañera"
 """
 
