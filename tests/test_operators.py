@@ -175,3 +175,11 @@ def test_keyed_table_change_batches_and_compaction(spark, scratch):
     for row in sorted(itertools.chain(*batches[:5]), key=lambda r: (r[1], r[2])):
         before_five[row[0]] = row
     assert sorted(tuple(r) for r in table.read(spark, below=5).collect()) == sorted(before_five.values())
+
+
+def test_with_previous_never_links_null_keys(spark):
+    from ferry.operators.sequence import with_previous
+
+    df = spark.createDataFrame([(None, 1, 1.0), (None, 2, 2.0), ("a", 1, 3.0), ("a", 2, 4.0)], "k string, t int, r double")
+    got = {(r["k"], r["t"]): (r["previous_r"], r["has_previous"]) for r in with_previous(df, ["k"], ["t"], ["r"], 3).collect()}
+    assert got == {(None, 1): (None, False), (None, 2): (None, False), ("a", 1): (None, False), ("a", 2): (3.0, True)}
