@@ -118,3 +118,10 @@ def test_names():
     assert generated_names(0) == ["column_1"]
     with pytest.raises(ValueError):
         names_from("a a")
+
+
+def test_regex_characters_split_literally(spark):
+    cases = [(".", "a.b.c", ["a", "b", "c"]), ("||", "a||b|c", ["a", "b|c"]), ("$", "x$y", ["x", "y"]), ("\\", "p\\q", ["p", "q"]), ("a.b", "1a.b2axb3", ["1", "2axb3"])]
+    for delimiter, line, want in cases:
+        row = spark.createDataFrame([(line,)], "line string").select(split_literal("line", delimiter).alias("p")).first()
+        assert row["p"] == want, delimiter
