@@ -60,6 +60,23 @@ def text_lines_raw(df: DataFrame) -> DataFrame:
     )
 
 
+# Largest split table broadcast when numbering lines: one row per input split
+# (path, offset, two longs), so a million rows stays well under 1 GB.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
+def split_count_bound(raw: DataFrame) -> int:
+    """An upper bound on the number of input splits of a file scan, from the listing alone.
+
+    Every file is cut at ``spark.sql.files.maxPartitionBytes``, so there are at
+    most (files + total bytes / split size) splits.
+    """
+    conf = raw.sparkSession._jsparkSession.sessionState().conf()
+    split_bytes = max(int(conf.filesMaxPartitionBytes()), 1)
+    total = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return len(raw.inputFiles()) + total // split_bytes + 1
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
     """Number the lines of a (batch) text scan prepared by ``text_lines_raw``.
 
@@ -67,16 +84,21 @@ def number_lines(raw: DataFrame) -> DataFrame:
     across tasks.  Each split is read in file order inside one task, so a
     line's number is its position inside its split plus the line count of the
     earlier splits of the same file.  Those counts come from a per-split
-    aggregate (one row per input split, tiny next to the data) joined back on
-    the split's identity, so no file is ever funnelled through one task.
-    Gzipped files are one split each.
+    aggregate (one row per input split) joined back on the split's identity,
+    so no file is ever funnelled through one task.  The split table is
+    broadcast when the listing proves it has at most ``MAX_BROADCAST_SPLITS``
+    rows, so the lines themselves are never shuffled; beyond that the join is
+    left to Spark.  Gzipped files are one split each.
     """
+    bounded = split_count_bound(raw) <= MAX_BROADCAST_SPLITS
     raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy("_path").orderBy("_block")
     splits = splits.withColumn("_before", F.sum("_n").over(earlier) - F.col("_n"))
+    if bounded:
+        splits = F.broadcast(splits)
     return raw.join(splits, ["_path", "_block"]).select(
         "file",
         (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),

@@ -91,3 +91,18 @@ def test_top_k_is_limited_per_task_before_the_shuffle(spark, small_tables):
     # The plan prints top-down: the partial limit must sit below (after) the shuffle into seasons.
     assert text.index("row_number(), 10, Partial") > exchange
     assert text.index("row_number(), 10, Final") < exchange
+
+
+def test_line_numbering_never_shuffles_the_lines(spark, scratch):
+    import os
+
+    from ferry.sources.readers import read_text_lines
+
+    os.makedirs(f"{scratch}/t")
+    for i in range(3):
+        with open(f"{scratch}/t/f{i}.txt", "w") as fh:
+            fh.write("".join(f"line {n}\n" for n in range(2000)))
+    text = plan(read_text_lines(spark, f"{scratch}/t"))
+    assert "BroadcastHashJoin" in text
+    # Only the per-split aggregate is exchanged, never the scan of the lines themselves.
+    assert "Exchange hashpartitioning(_path" in text and text.count("Exchange hashpartitioning") == 2
