@@ -212,12 +212,35 @@ def held_out(doc_id: str | Column) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
+def _labelled(described: DataFrame, labels: DataFrame) -> DataFrame:
+    """(statistics, quality) of the described documents with a label that isn't held out."""
+    taught = labels.where(~held_out("doc_id") & F.col("quality").isin(0, 1))
+    return saved(described.join(taught.groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id").select("statistics", "quality"))
+
+
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score) per document, by a model fitted to ``labels`` (doc_id, quality) that are not held out."""
     described = saved(with_statistics(documents, ["doc_id"]))
-    taught = labels.where(~held_out("doc_id") & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = saved(described.join(taught, "doc_id").select("statistics", "quality"))
-    return with_scores(described, fit_quality(labelled)).select("doc_id", held_out("doc_id").alias("held_out"), "score")
+    model = fit_quality(_labelled(described, labels))
+    return with_scores(described, model).select("doc_id", held_out("doc_id").alias("held_out"), "score")
+
+
+def fit_documents(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model that ``score_documents`` uses, for scoring other columns or tables."""
+    return fit_quality(_labelled(with_statistics(documents, ["doc_id"]), labels))
+
+
+def good_documents(documents: DataFrame, model: QualityModel, least: float = GOOD) -> DataFrame:
+    """The documents, all columns kept, that score ``least`` or more."""
+
+    @F.pandas_udf("boolean")
+    def is_good(texts):
+        import pandas as pd
+
+        found = [text_statistics(text) for text in texts]
+        return pd.Series(model.score(np.stack(found)) >= least if found else [], dtype=bool)
+
+    return documents.where(is_good("text"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

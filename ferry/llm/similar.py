@@ -45,6 +45,8 @@ VALUES_PER_BAND = 6
 _PERMUTATIONS = np.random.default_rng(21).integers(0, 2**63, BANDS * VALUES_PER_BAND // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Sequences are permuted in blocks of so many, which bounds the memory that a long text takes.
 _BLOCK = 1 << 14
+#: Tables of up to so many rows of fixed width are sent to every executor (under 50 MB).
+BROADCAST_ROWS = 500_000
 
 
 def signature(found: np.ndarray) -> np.ndarray:
@@ -67,22 +69,23 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 
 
 def describe(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_key, bands) per document; documents with equal sets have equal keys."""
+    """(doc_id, text_key, n_shingles, set_key, bands) per document; equal texts, and equal sets, have equal keys."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, bands = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 found = shingle_set(text.as_py())
                 sizes.append(len(found))
                 # Two independent sums of the members.
                 keys.append(b"".join(int(mixed(found ^ np.uint64(s)).sum()).to_bytes(8, "big") for s in (1, 2)) if len(found) else None)
                 bands.append(band_keys(found) if len(found) else None)
             columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set_key", "bands"])
+            names = ["doc_id", "text_key", "n_shingles", "set_key", "bands"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        work, "doc_id long, n_shingles long, set_key binary, bands array<long>"
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        work, "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"
     )
 
 
@@ -110,7 +113,7 @@ def compare(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) per row of ``documents`` (doc_id, text); one document of each group is kept."""
+    """(doc_id, n_shingles, component_id, kept, text_key) per row of ``documents`` (doc_id, text); one of each group is kept."""
     described = saved(describe(documents))
     sets = described.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "bands")).alias("of"))
     sets = saved(sets.select("set_key", F.col("of.doc_id").alias("a"), F.col("of.bands").alias("bands")))
@@ -142,9 +145,25 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
+        "text_key",
     )
 
 
+def drop_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The documents, all columns kept, with one left of each group. Of rows that share an id, one stays."""
+    groups = group_similar(documents, percent).where("kept")
+    by_text = F.when(F.col("doc_id").isNull(), F.col("text_key"))
+    chosen = saved(groups.groupBy("doc_id", by_text.alias("only")).agg(F.min("text_key").alias("text_key"), F.count("*").alias("n")).drop("only"))
+    few = chosen.count() <= BROADCAST_ROWS
+    packed = documents.select(F.struct("*").alias("document"))
+    same = F.col("document.doc_id").cast("long").eqNullSafe(F.col("doc_id")) & F.xxhash64("document.text").eqNullSafe(F.col("text_key"))
+    matched = packed.join(F.broadcast(chosen) if few else chosen, same)
+    left = matched.where("n = 1").select("document")
+    if not chosen.where("n > 1").isEmpty():
+        left = left.union(matched.where("n > 1").groupBy("doc_id", "text_key").agg(F.first("document").alias("document")).select("document"))
+    return left.select("document.*")
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to, and whether it is the one to keep."""
     return group_similar(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
