@@ -14,9 +14,11 @@ Buckets can hold any share of the documents, so their pairs are never listed:
 1. Equal sets count as one, under the smallest document id.
 2. In each bucket, every set is compared with the one of smallest id, its centre.
    Links found that way join most of a bucket.
-3. What is left are pairs of different groups in one bucket. One minus similarity
-   is a metric, and distances to the centre are known, so pairs whose distances
-   differ too much can't be linked. Only the others are compared.
+3. What is left are pairs of different groups in one bucket. One minus similarity is a
+   metric, and distances to the centre are known, so pairs whose distances differ too
+   much can't be linked. Of the others, sketches of 2048 bits tell which are too far
+   apart: a linked pair's sketches differ by more than allowed once in three million
+   times. Only pairs that pass both tests are compared.
 
 All comparisons use the full sets.
 
@@ -27,7 +29,10 @@ id takes the id of its group, or none, and is kept only in the latter case.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -42,19 +47,23 @@ from ferry.llm.shingles import mixed, shared, shingle_set
 PERCENT = 85
 BANDS = 21
 VALUES_PER_BAND = 6
-_PERMUTATIONS = np.random.default_rng(21).integers(0, 2**63, BANDS * VALUES_PER_BAND // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Sequences are permuted in blocks of so many, which bounds the memory that a long text takes.
-_BLOCK = 1 << 14
+_random = np.random.default_rng(21)
+_PERMUTATIONS, _SKETCH = (
+    _random.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for n in (BANDS * VALUES_PER_BAND // 2, 1024)
+)
+#: So many values are permuted at a time, which bounds the memory that a long text takes.
+_BLOCK = 1 << 20
 #: Tables of up to so many rows of fixed width are sent to every executor (under 50 MB).
 BROADCAST_ROWS = 500_000
 
 
-def signature(found: np.ndarray) -> np.ndarray:
+def signature(found: np.ndarray, permutations: np.ndarray = _PERMUTATIONS) -> np.ndarray:
     """First and last member of a set under each permutation."""
-    low = np.full(len(_PERMUTATIONS), 2**64 - 1, np.uint64)
-    high = np.zeros(len(_PERMUTATIONS), np.uint64)
-    for at in range(0, len(found), _BLOCK):
-        permuted = _PERMUTATIONS[:, None] * found[None, at : at + _BLOCK]
+    low = np.full(len(permutations), 2**64 - 1, np.uint64)
+    high = np.zeros(len(permutations), np.uint64)
+    block = _BLOCK // len(permutations)
+    for at in range(0, len(found), block):
+        permuted = permutations[:, None] * found[None, at : at + block]
         low, high = np.minimum(low, permuted.min(axis=1)), np.maximum(high, permuted.max(axis=1))
     return np.concatenate([low, high])
 
@@ -89,6 +98,25 @@ def describe(documents: DataFrame) -> DataFrame:
     )
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, text) of the documents with these ids. A few ids are sent to every executor, so that other texts aren't moved."""
+    ids = saved(ids.distinct().toDF("id"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "id", "left_semi")
+
+
+def sketches(texts: DataFrame) -> DataFrame:
+    """(id, sketch): one bit of each value of a long signature, as an array of longs, per text (id, text)."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [mixed(signature(shingle_set(text.as_py()), _SKETCH)) & np.uint64(1) for text in batch.column(1)]
+            packed = [np.packbits(b.astype(np.uint8)).view(np.int64) for b in bits]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], ["id", "sketch"])
+
+    return texts.mapInArrow(work, "id long, sketch array<long>").dropDuplicates(["id"])
+
+
 def compare(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """(a, b, common, total): sizes of the intersection and union of the sets of each pair (a, b) of ids."""
 
@@ -106,7 +134,8 @@ def compare(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(total, pa.int64())], ["a", "b", "common", "total"]
             )
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    pairs = saved(pairs)
+    texts = _texts_of(documents, pairs.select("a").union(pairs.select("b")))
     with_a = pairs.join(texts.toDF("a", "text_a"), "a")
     with_both = with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
     return with_both.mapInArrow(work, "a long, b long, common long, total long")
@@ -132,8 +161,14 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     in_group = in_group.select("bucket", "a", "distance", F.coalesce("component_id", "a").alias("group"))
     mixed_buckets = in_group.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     left = saved(in_group.join(mixed_buckets.select("bucket"), "bucket"))
+    drawn = sketches(_texts_of(texts, left.select("a"))).withColumnRenamed("id", "a")
+    left = saved(left.join(drawn, "a"))
     x, y = left.alias("x"), left.alias("y")
     near = F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9
+    bits = 2 * len(_SKETCH)
+    differing = reduce(add, (F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(bits // 64)))
+    chance = (1 - percent / 100) / 2  # that a bit differs between sets that are just similar enough
+    near &= differing <= bits * chance + 5 * math.sqrt(bits * chance * (1 - chance))
     open_pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.a") < F.col("y.a")) & (F.col("x.group") != F.col("y.group")) & near)
     late = compare(open_pairs.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct(), texts).where(linked)
     groups = components(compared.where(linked).select("a", "b").union(late.select("a", "b")))
