@@ -80,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
     res.add_argument("out_dir", help="folder for data/ (Avro), rejected/ and commits/")
     res.add_argument("--delimiter", required=True, type=_delimiter)
     res.add_argument("--names", required=True, help="space-separated column names")
-    res.add_argument("--files-per-commit", type=int, default=64)
+    res.add_argument("--files-per-commit", type=int, default=None, help="by default 16 for each core")
 
     prev = commands.add_parser("preview", help="print the schema and the first rows of a table")
     prev.add_argument("source", type=_location)
@@ -113,7 +113,7 @@ def main(argv: list[str] | None = None) -> int:
     watch.add_argument("--rejected", required=True, help="Parquet folder for lines with too few fields")
     watch.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     watch.add_argument("--every", default=None, help="trigger interval such as '30 seconds'; default: process what is there and stop")
-    watch.add_argument("--files-per-batch", type=int, default=1)
+    watch.add_argument("--files-per-batch", type=int, default=None, help="by default all that have arrived")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ferry-{args.command}").getOrCreate()

@@ -1,10 +1,10 @@
 """Ingest delivered text files (plain or gzipped) into tables of named string columns.
 
 A delivery is a folder of text files; ``.gz`` files are decompressed by
-Spark's codec lookup.  Lines are numbered per file once and checkpointed to the
-shared checkpoint folder, so the decompressed copy, the rejected lines and the
-accepted rows are all written from one decompression, and a lost executor
-recomputes from the checkpoint rather than from the archives.
+Spark's codec lookup.  The files are read once, into a passing work folder; the
+decompressed copy, the rejected lines and the accepted rows are all written from
+there, and a lost executor rereads that copy rather than the archives.  Only
+rejected lines are numbered, since only they need it.
 """
 
 from __future__ import annotations
@@ -22,19 +22,19 @@ from ferry.operators.split import (
     python_field_count,
     rejected_lines,
     split_fields,
+    with_field_count,
 )
-from ferry.plans.jobs import ingest_delimited, read_back
-from ferry.session import path_exists, shared_root
+from ferry.plans.jobs import read_back
+from ferry.session import list_subdirs, passing_work_dir, path_exists
 from ferry.sinks.writers import write
 from ferry.sources.formats import AVRO_FORMAT, Format, Target
-from ferry.sources.readers import read_text_lines
+from ferry.sources.readers import number_lines, save_scan, text_lines_raw
 
 
-def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The files' lines table (file, line_no, line), materialised once in the checkpoint folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return read_text_lines(spark, path).checkpoint(eager=True)
+def short_lines(scan: DataFrame, delimiter: str, width: int, drop_trailing_empty: bool = False) -> DataFrame:
+    """Lines of a saved scan with fewer than ``width`` fields: ``file``, ``line_no``, ``line``, ``n_fields``."""
+    short = with_field_count(scan, delimiter, drop_trailing_empty=drop_trailing_empty).where(F.col("n_fields") < width)
+    return rejected_lines(number_lines(scan, short), delimiter, width, drop_trailing_empty=drop_trailing_empty)
 
 
 def discovered_names(spark: SparkSession, path: str, delimiter: str, drop_trailing_empty: bool = False) -> list[str]:
@@ -64,15 +64,23 @@ def ingest_text_files(
     """
     drop = drop_trailing_empty
     cols = names_from(names) if names is not None else discovered_names(spark, path, delimiter, drop)
-    lines = numbered_lines(spark, path)
-    if text_copy_target is not None:
-        write(lines.select(F.col("line").alias("value")), text_copy_target)
-    ingest_delimited(lines, delimiter, cols, target, rejected_target, drop)
+    with passing_work_dir(spark, "text-scan") as folder:
+        scan = save_scan(text_lines_raw(spark.read.text(path)), folder)
+        if text_copy_target is not None:
+            write(scan.select(F.col("line").alias("value")), text_copy_target)
+        if rejected_target is not None:
+            write(short_lines(scan, delimiter, len(cols), drop), rejected_target)
+            write(split_fields(scan, delimiter, cols, short="skip", drop_trailing_empty=drop), target)
+        else:
+            write(split_fields(number_lines(scan), delimiter, cols, short="fail", drop_trailing_empty=drop), target)
     return read_back(spark, target)
 
 
-def _name(uri: str) -> str:
-    return unquote(uri).rstrip("/").rsplit("/", 1)[-1]
+def _below(root: str, uri: str) -> str:
+    """A file's path below the folder ``root``, or all of it if it lies elsewhere."""
+    path, root = unquote(uri), root.rstrip("/") + "/"
+    place = path.find(root)
+    return path[place + len(root) :] if place >= 0 else path
 
 
 def ingest_files_resumably(
@@ -81,39 +89,39 @@ def ingest_files_resumably(
     delimiter: str,
     names: str | Sequence[str],
     out_dir: str,
-    files_per_commit: int = 64,
-    max_commits: int | None = None,
+    files_per_commit: int | None = None,
 ) -> DataFrame:
-    """Ingest the files under ``path`` into Avro under ``out_dir``, resuming after a stop.
-
-    Files are taken in name order, ``files_per_commit`` at a time.  Each group
-    is one Spark job writing ``out_dir/data`` (Avro) and ``out_dir/rejected``
-    (Parquet), both partitioned by source ``file`` with dynamic partition
-    overwrite, so a rerun replaces whatever an interrupted run left for those
-    files.  Only then is the group recorded under ``out_dir/commits``; a rerun
-    skips recorded files.  ``max_commits`` stops after that many groups (to
-    bound one run).  Returns the accepted rows read back, in ``names``.
+    """Ingest the files under ``path``, subfolders included, into Avro under ``out_dir``; a rerun takes only new ones.
+
+    Files are known by their path below ``path``, so equal names in different
+    folders don't meet.  They are taken in that order, ``files_per_commit`` at a time
+    (by default 16 for each core of the cluster, since an archive is one task).  Group
+    ``n`` is written to ``data/group=<n>`` (Avro) and ``rejected/group=<n>`` (Parquet).
+    Then its files are recorded in ``commits/group=<n>``; only groups recorded there
+    count.  What an interrupted run left of a group is replaced by the next one, and
+    nothing of a recorded group is read or written again.  Returns the accepted rows
+    read back, in ``names``.
     """
     cols = names_from(names)
-    files = sorted(spark.read.text(path).inputFiles(), key=lambda f: (_name(f), f))
     commits = f"{out_dir}/commits"
-    done: set[str] = set()
-    if path_exists(spark, commits):
-        done = {r["file"] for r in spark.read.schema("file STRING").json(commits).collect()}
-    pending = [f for f in files if _name(f) not in done]
-    groups = [pending[i : i + files_per_commit] for i in range(0, len(pending), files_per_commit)]
-    if max_commits is not None:
-        groups = groups[:max_commits]
-    replace = {"partitionOverwriteMode": "dynamic"}
-    for group in groups:
-        lines = numbered_lines(spark, [unquote(f) for f in group])
-        accepted = split_fields(lines, delimiter, cols, short="skip", keep=("file",))
-        write(accepted, Target(f"{out_dir}/data", Format.AVRO, replace, "overwrite", ("file",)))
-        write(rejected_lines(lines, delimiter, len(cols)), Target(f"{out_dir}/rejected", Format.PARQUET, replace, "overwrite", ("file",)))
-        record = spark.createDataFrame([(_name(f),) for f in group], "file STRING")
-        write(record.coalesce(1), Target(f"{commits}/{_name(group[0])}", Format.JSON, mode="overwrite"))
-    data = f"{out_dir}/data"
-    if not path_exists(spark, data):
-        schema = ", ".join(f"`{c}` STRING" for c in cols)
-        return spark.createDataFrame([], schema)
-    return spark.read.format(AVRO_FORMAT).load(data).select(*cols)
+    found = spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
+    files = spark.createDataFrame([(_below(path, f), unquote(f)) for f in found], "file STRING, uri STRING")
+    done = sorted(int(d[6:]) for d in list_subdirs(spark, commits) if path_exists(spark, f"{commits}/{d}/_SUCCESS"))
+    if done:
+        recorded = spark.read.schema("file STRING").json([f"{commits}/group={n}" for n in done])
+        files = files.join(recorded, "file", "left_anti")
+    pending = files.orderBy("file").collect()
+    size = files_per_commit or 16 * spark.sparkContext.defaultParallelism
+    for start in range(0, len(pending), size):
+        group, number = pending[start : start + size], done[-1] + 1 if done else 0
+        folder = f"group={number}"
+        with passing_work_dir(spark, "text-scan") as scanned:
+            scan = save_scan(text_lines_raw(spark.read.text([f["uri"] for f in group])), scanned)
+            write(split_fields(scan, delimiter, cols, short="skip"), Target(f"{out_dir}/data/{folder}", Format.AVRO, mode="overwrite"))
+            write(short_lines(scan, delimiter, len(cols)), Target(f"{out_dir}/rejected/{folder}", Format.PARQUET, mode="overwrite"))
+        record = spark.createDataFrame([(f["file"],) for f in group], "file STRING").coalesce(1)
+        write(record, Target(f"{commits}/{folder}", Format.JSON, mode="overwrite"))
+        done.append(number)
+    if not done:
+        return spark.createDataFrame([], ", ".join(f"`{c}` STRING" for c in cols))
+    return spark.read.format(AVRO_FORMAT).load([f"{out_dir}/data/group={n}" for n in done]).select(*cols)

@@ -10,8 +10,9 @@ Layout under the table's root:
 Every folder counts only once Spark's commit protocol has marked it
 committed (``_SUCCESS``).  The table is the newest base merged with the
 committed change batches at or after its number, the row greatest in
-``order`` winning per key.  Writing a change batch costs only its own rows;
-``compact`` folds the changes into a new base.  Each write replaces its own
+``order`` winning per key.  Writing a change batch costs only its own rows, and
+leaves the base's files as they are.  ``compact`` folds the changes into a new
+base, which pays once they make up a fair share of it (``changed_share``).  Each write replaces its own
 numbered folder, so re-applying a delivery or replaying a micro-batch after a
 stop is harmless, and a half-written folder is never read.
 """
@@ -23,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.operators.latest import keep_latest
-from ferry.session import list_subdirs, path_exists
+from ferry.session import list_subdirs, path_exists, stored_bytes
 from ferry.sinks.writers import write
 from ferry.sources.formats import Format, Target
 
@@ -36,22 +37,23 @@ class KeyedTable:
         self.key = list(key)
         self.order = list(order)
 
-    def _numbered(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
-        found = []
-        for name in list_subdirs(spark, folder):
-            number = name[len(prefix):]
-            if name.startswith(prefix) and number.isdigit() and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-                found.append(int(number))
-        return sorted(found)
+    def _numbers(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
+        """Numbers of the folders with this prefix, committed or not, from one listing."""
+        found = (name[len(prefix) :] for name in list_subdirs(spark, folder) if name.startswith(prefix))
+        return sorted(int(number) for number in found if number.isdigit())
 
     def latest_version(self, spark: SparkSession, below: int | None = None) -> int | None:
         """The newest committed base version (below ``below`` when given), or None."""
-        versions = [v for v in self._numbered(spark, self.root, "v=") if below is None or v < below]
-        return versions[-1] if versions else None
+        for version in reversed(self._numbers(spark, self.root, "v=")):
+            if (below is None or version < below) and path_exists(spark, f"{self.root}/v={version}/_SUCCESS"):
+                return version
+        return None
 
-    def change_batches(self, spark: SparkSession) -> list[int]:
-        """Numbers of the committed change batches."""
-        return self._numbered(spark, f"{self.root}/changes", "batch=")
+    def change_batches(self, spark: SparkSession, start: int = 0) -> list[int]:
+        """Numbers of the committed change batches from ``start`` on."""
+        folder = f"{self.root}/changes"
+        batches = [b for b in self._numbers(spark, folder, "batch=") if b >= start]
+        return [b for b in batches if path_exists(spark, f"{folder}/batch={b}/_SUCCESS")]
 
     def is_empty(self, spark: SparkSession) -> bool:
         """True when no base version and no change batch has been committed."""
@@ -60,7 +62,7 @@ class KeyedTable:
     def _state(self, spark: SparkSession, below: int | None) -> DataFrame | None:
         base = self.latest_version(spark, below)
         start = base or 0
-        batches = [b for b in self.change_batches(spark) if b >= start and (below is None or b < below)]
+        batches = [b for b in self.change_batches(spark, start) if below is None or b < below]
         parts = [f"{self.root}/v={base}"] if base is not None else []
         parts += [f"{self.root}/changes/batch={b}" for b in batches]
         if not parts:
@@ -90,3 +92,11 @@ class KeyedTable:
         current = self._state(spark, version)
         if current is not None:
             write(current, Target(f"{self.root}/v={version}", Format.PARQUET, mode="overwrite"))
+
+    def changed_share(self, spark: SparkSession) -> float:
+        """Bytes of the change batches since the newest base, as a share of that base; infinite without a base."""
+        base = self.latest_version(spark)
+        changes = sum(stored_bytes(spark, f"{self.root}/changes/batch={b}") for b in self.change_batches(spark, base or 0))
+        if base is None:
+            return float("inf") if changes else 0.0
+        return changes / max(1, stored_bytes(spark, f"{self.root}/v={base}"))

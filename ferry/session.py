@@ -3,13 +3,16 @@
 Jobs that must materialise files (conversions read back, quarantine folders,
 streaming checkpoints) put them under the cluster's shared checkpoint folder,
 named by ``spark.checkpoint.dir``.  A fresh sub-folder is taken per call so
-that reruns never collide and nothing is ever cleaned up implicitly.
+that reruns never collide. Only folders that a job took for the time of its own run
+are removed again (see ``passing_work_dir``).
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +38,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/ferry-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_work_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh work folder that is removed when the block ends."""
+    path = new_work_dir(spark, label)
+    try:
+        yield path
+    finally:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if ``path`` does not exist).
 
@@ -54,3 +68,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``, from the file system's own summary."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return int(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from ferry.session import new_work_dir
 from ferry.sources.formats import AVRO_FORMAT, Format, Source
 
 
@@ -60,46 +61,29 @@ def text_lines_raw(df: DataFrame) -> DataFrame:
     )
 
 
-# Largest split table broadcast when numbering lines: one row per input split
-# (path, offset, two longs), so a million rows stays well under 1 GB.
-MAX_BROADCAST_SPLITS = 1_000_000
+def save_scan(raw: DataFrame, folder: str) -> DataFrame:
+    """Read a text scan (see ``text_lines_raw``) once, into Parquet under ``folder``.
 
+    Each line keeps its input split and its position there. How Spark cuts files
+    into splits depends on the cores at hand when a scan starts, so two scans of the
+    same files may not agree; everything that needs positions works from this copy.
+    """
+    raw.withColumn("_pos", F.monotonically_increasing_id()).write.parquet(folder)
+    return raw.sparkSession.read.parquet(folder)
 
-def split_count_bound(raw: DataFrame) -> int:
-    """An upper bound on the number of input splits of a file scan, from the listing alone.
 
-    Every file is cut at ``spark.sql.files.maxPartitionBytes``, so there are at
-    most (files + total bytes / split size) splits.
-    """
-    conf = raw.sparkSession._jsparkSession.sessionState().conf()
-    split_bytes = max(int(conf.filesMaxPartitionBytes()), 1)
-    total = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return len(raw.inputFiles()) + total // split_bytes + 1
-
-
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Number the lines of a (batch) text scan prepared by ``text_lines_raw``.
-
-    Spark's text scan does not number lines, and a large plain file is split
-    across tasks.  Each split is read in file order inside one task, so a
-    line's number is its position inside its split plus the line count of the
-    earlier splits of the same file.  Those counts come from a per-split
-    aggregate (one row per input split) joined back on the split's identity,
-    so no file is ever funnelled through one task.  The split table is
-    broadcast when the listing proves it has at most ``MAX_BROADCAST_SPLITS``
-    rows, so the lines themselves are never shuffled; beyond that the join is
-    left to Spark.  Gzipped files are one split each.
+def number_lines(scan: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """The lines of a saved scan, or only the ``chosen`` rows of it, as ``file``, ``line_no`` and ``line``.
+
+    A split is read in file order by one task, so a line's number is its place in
+    its split plus the lines of the earlier splits of its file. Those counts have one
+    row per split, so no file is ever funnelled through one task.
     """
-    bounded = split_count_bound(raw) <= MAX_BROADCAST_SPLITS
-    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
-    splits = raw.groupBy("_path", "_block").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
+    splits = scan.groupBy("_path", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block")
     splits = splits.withColumn("_before", F.sum("_n").over(earlier) - F.col("_n"))
-    if bounded:
-        splits = F.broadcast(splits)
-    return raw.join(splits, ["_path", "_block"]).select(
+    lines = scan if chosen is None else chosen
+    return lines.join(splits, ["_path", "_block"]).select(
         "file",
         (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
         "line",
@@ -109,10 +93,11 @@ def number_lines(raw: DataFrame) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files (plain or gzipped) as a lines table: ``file``, ``line_no`` (1-based), ``line``.
 
-    See ``number_lines`` for how lines are numbered without a per-file shuffle.
+    The files are read when this is called. The copy that the result works from stays
+    in a work folder.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return number_lines(text_lines_raw(spark.read.text(paths)))
+    return number_lines(save_scan(text_lines_raw(spark.read.text(paths)), new_work_dir(spark, "text-lines")))
 
 
 def text_schema_for_bytes(schema: StructType) -> StructType:

@@ -11,7 +11,8 @@ output is written so that a replay replaces rather than repeats:
 * the plain filters and conversions use Spark's file sink, whose own log makes
   the output exactly-once.
 
-``max_files_per_trigger`` (default 1) takes arriving files one at a time.
+A micro-batch takes all files that have arrived, so that a cluster reads them side
+by side; ``max_files_per_trigger`` sets a limit.
 Triggers: ``{"availableNow": True}`` processes what is there and stops;
 ``{"processingTime": "30 seconds"}`` keeps running.
 """
@@ -22,23 +23,24 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ferry.operators.split import MATCH_DELIMITER, MATCH_FIELDS, names_from, rejected_lines, split_fields
+from ferry.operators.split import MATCH_DELIMITER, MATCH_FIELDS, names_from, split_fields
+from ferry.plans.ingest import short_lines
 from ferry.plans.keyed import KeyedTable
-from ferry.session import list_subdirs, path_exists
+from ferry.session import list_subdirs, passing_work_dir, path_exists
 from ferry.sinks.writers import write
 from ferry.sources.formats import AVRO_FORMAT, Format, Target
-from ferry.sources.readers import number_lines, text_lines_raw
+from ferry.sources.readers import number_lines, save_scan, text_lines_raw
 
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
-def _text_stream(spark: SparkSession, watch_dir: str, max_files_per_trigger: int) -> DataFrame:
-    stream = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(watch_dir)
-    return text_lines_raw(stream)
+def _reader(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader if max_files_per_trigger is None else reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
 
 def _writer(df: DataFrame, checkpoint_dir: str, trigger: Trigger, name: str | None):
@@ -70,10 +72,10 @@ def _owned_outputs(spark: SparkSession, checkpoint_dir: str, *out_dirs: str) ->
             raise ValueError(f"{out_dir} holds batches written under another checkpoint; resume with it or use a new folder")
 
 
-def _apply(spark: SparkSession, table: KeyedTable, rows: DataFrame, batch_id: int, compact_every: int) -> None:
-    """Write micro-batch ``batch_id`` as a change batch; every ``compact_every`` batches fold them into a base."""
+def _apply(spark: SparkSession, table: KeyedTable, rows: DataFrame, batch_id: int, compact_share: float) -> None:
+    """Write micro-batch ``batch_id`` as a change batch; fold changes into a new base once they reach that share of it."""
     table.append(spark, rows, batch_id)
-    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+    if table.changed_share(spark) >= compact_share:
         table.compact(spark, batch_id + 1)
 
 
@@ -87,7 +89,7 @@ def start_split_files(
     checkpoint_dir: str,
     out_format: Format = Format.PARQUET,
     trigger: Trigger = AVAILABLE_NOW,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Split arriving text files (plain or gzipped) into named columns as they land.
@@ -99,22 +101,15 @@ def start_split_files(
     _owned_outputs(spark, checkpoint_dir, out_dir, rejected_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Both outputs come from the same numbered lines; keep them for the batch's two writes.
-        lines = number_lines(batch).persist()
         folder = f"batch_id={batch_id}"
-        try:
-            write(
-                split_fields(lines, delimiter, cols, short="skip"),
-                Target(f"{out_dir}/{folder}", out_format, mode="overwrite"),
-            )
-            write(
-                rejected_lines(lines, delimiter, len(cols)),
-                Target(f"{rejected_dir}/{folder}", Format.PARQUET, mode="overwrite"),
-            )
-        finally:
-            lines.unpersist()
-
-    raw = _text_stream(spark, watch_dir, max_files_per_trigger)
+        with passing_work_dir(spark, "batch-scan") as scanned:
+            scan = save_scan(batch, scanned)
+            accepted = split_fields(scan, delimiter, cols, short="skip")
+            write(accepted, Target(f"{out_dir}/{folder}", out_format, mode="overwrite"))
+            rejected = short_lines(scan, delimiter, len(cols))
+            write(rejected, Target(f"{rejected_dir}/{folder}", Format.PARQUET, mode="overwrite"))
+
+    raw = text_lines_raw(_reader(spark, max_files_per_trigger).text(watch_dir))
     return _writer(raw, checkpoint_dir, trigger, name).foreachBatch(handle).start()
 
 
@@ -125,11 +120,11 @@ def start_home_matches(
     out_dir: str,
     checkpoint_dir: str,
     trigger: Trigger = AVAILABLE_NOW,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Append the arriving matches whose home team is exactly ``team`` to a Parquet table."""
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(watch_dir)
+    lines = _reader(spark, max_files_per_trigger).text(watch_dir)
     parsed = split_fields(lines, MATCH_DELIMITER, MATCH_FIELDS, short="skip", line_col="value")
     selected = parsed.where(F.col("home_team") == F.lit(team))
     return _writer(selected, checkpoint_dir, trigger, name).format("parquet").outputMode("append").start(out_dir)
@@ -141,7 +136,7 @@ def start_home_team_counts(
     out_dir: str,
     checkpoint_dir: str,
     trigger: Trigger = AVAILABLE_NOW,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Running count of parsed match lines per home team, kept as streaming state.
@@ -149,13 +144,13 @@ def start_home_team_counts(
     After each micro-batch the whole count table is published as the snapshot
     ``<out_dir>/batch_id=<n>``; ``read_latest_snapshot`` returns the newest.
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(watch_dir)
+    lines = _reader(spark, max_files_per_trigger).text(watch_dir)
     parsed = split_fields(lines, MATCH_DELIMITER, MATCH_FIELDS, short="skip", line_col="value")
     counts = parsed.groupBy("home_team").agg(F.count(F.lit(1)).alias("n_lines"))
     _owned_outputs(spark, checkpoint_dir, out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write(batch.coalesce(1), Target(f"{out_dir}/batch_id={batch_id}", Format.PARQUET, mode="overwrite"))
+        write(batch, Target(f"{out_dir}/batch_id={batch_id}", Format.PARQUET, mode="overwrite"))
 
     return _writer(counts, checkpoint_dir, trigger, name).outputMode("complete").foreachBatch(publish).start()
 
@@ -166,24 +161,26 @@ def start_keyed_upsert_lines(
     table_dir: str,
     checkpoint_dir: str,
     trigger: Trigger = AVAILABLE_NOW,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     name: str | None = None,
-    compact_every: int = 16,
+    compact_share: float = 0.5,
 ) -> StreamingQuery:
     """Merge arriving match files into a table keyed by match_id; the last delivered line wins.
 
     Lines are ordered by (file name, line number), so replaying a file, or
     receiving it late, never lets an older line win.  Each micro-batch is
-    written as a change batch of the ``KeyedTable`` (cost: its own rows), and
-    every ``compact_every`` batches the changes are folded into a new base.
+    written as a change batch of the ``KeyedTable`` (cost: its own rows); once the
+    changes reach ``compact_share`` of the base, they are folded into a new one.
     """
     table = _owned_table(spark, KeyedTable(table_dir, ["match_id"], ["file", "line_no"]), checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = split_fields(number_lines(batch), MATCH_DELIMITER, MATCH_FIELDS, short="skip", keep=("file", "line_no"))
-        _apply(spark, table, parsed, batch_id, compact_every)
+        with passing_work_dir(spark, "batch-scan") as scanned:
+            lines = number_lines(save_scan(batch, scanned))
+            parsed = split_fields(lines, MATCH_DELIMITER, MATCH_FIELDS, short="skip", keep=("file", "line_no"))
+            _apply(spark, table, parsed, batch_id, compact_share)
 
-    raw = _text_stream(spark, watch_dir, max_files_per_trigger)
+    raw = text_lines_raw(_reader(spark, max_files_per_trigger).text(watch_dir))
     return _writer(raw, checkpoint_dir, trigger, name).foreachBatch(handle).start()
 
 
@@ -194,13 +191,11 @@ def start_avro_to_parquet(
     out_dir: str,
     checkpoint_dir: str,
     trigger: Trigger = AVAILABLE_NOW,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Convert each arriving Avro file to Parquet through the exactly-once file sink."""
-    stream = (
-        spark.readStream.format(AVRO_FORMAT).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).load(watch_dir)
-    )
+    stream = _reader(spark, max_files_per_trigger).format(AVRO_FORMAT).schema(schema).load(watch_dir)
     return _writer(stream, checkpoint_dir, trigger, name).format("parquet").outputMode("append").start(out_dir)
 
 
@@ -213,23 +208,21 @@ def start_keyed_upsert_records(
     table_dir: str,
     checkpoint_dir: str,
     trigger: Trigger = AVAILABLE_NOW,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     name: str | None = None,
-    compact_every: int = 16,
+    compact_share: float = 0.5,
 ) -> StreamingQuery:
     """Merge arriving Avro files into a keyed table; a row replaces the stored one if later in ``order``.
 
-    Micro-batches are written as change batches and folded into a new base
-    every ``compact_every`` batches (see ``KeyedTable``).
+    Micro-batches are written as change batches and folded into a new base once
+    they reach ``compact_share`` of it (see ``KeyedTable``).
     """
     table = _owned_table(spark, KeyedTable(table_dir, key, order), checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _apply(spark, table, batch, batch_id, compact_every)
+        _apply(spark, table, batch, batch_id, compact_share)
 
-    stream = (
-        spark.readStream.format(AVRO_FORMAT).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).load(watch_dir)
-    )
+    stream = _reader(spark, max_files_per_trigger).format(AVRO_FORMAT).schema(schema).load(watch_dir)
     return _writer(stream, checkpoint_dir, trigger, name).foreachBatch(handle).start()
 
 

@@ -60,21 +60,48 @@ def test_gzip_ingest_discovers_width_from_first_file(spark, scratch):
     assert [tuple(r) for r in out.collect()] == [("1", "2", "3")]
 
 
-def test_resumable_ingest_finishes_after_stops_without_duplicates(spark, scratch):
-    files = {f"part-{i:02d}.txt": [D.join([str(i), str(n), "x", "y", "z"]) for n in range(5)] + ["short"] for i in range(5)}
-    files["part-01.txt"].append(files["part-01.txt"][0])
-    _write_gz(f"{scratch}/in", files)
-    run = lambda **kw: ingest_files_resumably(spark, f"{scratch}/in", D, "a b c d e", f"{scratch}/out", files_per_commit=2, **kw)
-    first = run(max_commits=1)
-    assert first.count() == 11
-    run(max_commits=1)
-    final = run()
-    want = [tuple(line.split(D)) for lines in files.values() for line in lines if line != "short"]
-    assert bag(final.collect()) == bag(want)
-    assert bag(run().collect()) == bag(want)
+def _times(folder: str) -> dict[str, int]:
+    """Modification times of all files below a folder."""
+    return {os.path.join(top, f): os.stat(os.path.join(top, f)).st_mtime_ns for top, _, files in os.walk(folder) for f in files}
+
+
+def test_resumable_ingest_takes_new_files_only(spark, scratch):
+    lines = lambda i: [D.join([str(i), str(n), "x", "y", "z"]) for n in range(5)] + ["short"]
+    run = lambda: ingest_files_resumably(spark, f"{scratch}/in", D, "a b c d e", f"{scratch}/out", files_per_commit=2)
+    want = []
+    # Exports name the files of every folder alike.
+    for step, folders in enumerate((["day=1", "day=2", "day=3"], [], ["day=0", "day=4"], [])):
+        before = _times(f"{scratch}/out")
+        for folder in folders:
+            _write_gz(f"{scratch}/in/{folder}", {"000000_0": lines(folder) + lines(folder)[:1]})
+            want += [tuple(line.split(D)) for line in lines(folder) + lines(folder)[:1] if line != "short"]
+        assert bag(run().collect()) == bag(want)
+        after = _times(f"{scratch}/out")
+        assert {f: after.get(f) for f in before} == before
+        assert folders or after == before
     assert spark.read.parquet(f"{scratch}/out/rejected").count() == 5
 
 
+def test_resumable_ingest_carries_on_after_a_failed_group(spark, scratch):
+    files = {f"part-{i:02d}.txt": [D.join([str(i), str(n), "x", "y", "z"]) for n in range(3)] for i in range(4)}
+    _write_gz(f"{scratch}/in", files)
+    # A made-up archive that breaks off half-way stops the second group.
+    whole = open(f"{scratch}/in/part-02.txt.gz", "rb").read()
+    with open(f"{scratch}/in/part-02.txt.gz", "wb") as file:
+        file.write(whole[:20])
+    run = lambda: ingest_files_resumably(spark, f"{scratch}/in", D, "a b c d e", f"{scratch}/out", files_per_commit=2)
+    with pytest.raises(Exception):
+        run()
+    with open(f"{scratch}/in/part-02.txt.gz", "wb") as file:
+        file.write(whole)
+    # Made-up rows stand for what the stopped group left behind.
+    junk = spark.createDataFrame([("junk",) * 5], "a string, b string, c string, d string, e string")
+    junk.write.format("org.apache.spark.sql.avro.AvroFileFormat").mode("overwrite").save(f"{scratch}/out/data/group=1")
+    before = _times(f"{scratch}/out/data/group=0")
+    assert before and bag(run().collect()) == bag([tuple(line.split(D)) for lines in files.values() for line in lines])
+    assert _times(f"{scratch}/out/data/group=0") == before
+
+
 def _python_csv(lines: list[str]) -> list[list[str | None]]:
     """Decode roster lines by the stated rules with Python's csv module."""
     rows = []
@@ -137,19 +164,6 @@ def _typed(row):
 
 
 
-def test_resumable_ingest_replaces_partial_output_of_an_interrupted_group(spark, scratch):
-    files = {f"part-{i:02d}.txt": [D.join([str(i), str(n), "x", "y", "z"]) for n in range(3)] for i in range(3)}
-    _write_gz(f"{scratch}/in", files)
-    out = f"{scratch}/out"
-    ingest_files_resumably(spark, f"{scratch}/in", D, "a b c d e", out, files_per_commit=1, max_commits=1)
-    # Made-up rows standing for what a run stopped half-way through part-01 left behind.
-    partial = spark.createDataFrame([("junk", "junk", "junk", "junk", "junk")], "a string, b string, c string, d string, e string")
-    partial.write.format("org.apache.spark.sql.avro.AvroFileFormat").save(f"{out}/data/file=part-01.txt.gz")
-    final = ingest_files_resumably(spark, f"{scratch}/in", D, "a b c d e", out, files_per_commit=1)
-    want = [tuple(line.split(D)) for lines in files.values() for line in lines]
-    assert bag(final.collect()) == bag(want)
-
-
 def test_ingest_can_split_like_the_jvm(spark, scratch):
     # Made-up lines: a trailing separator would be an empty last field, unless dropped.
     _write_gz(f"{scratch}/in", {"a.txt": ["1\x012\x01", "3\x014\x015"]})
@@ -162,3 +176,24 @@ def test_ingest_can_split_like_the_jvm(spark, scratch):
     )
     assert dropped.columns == ["column_1", "column_2"]
     assert sorted(tuple(r) for r in dropped.collect()) == [("1", "2"), ("3", "4")]
+
+
+def test_line_numbers_hold_when_splits_change_between_scans(spark, scratch):
+    from ferry.sources.readers import number_lines, save_scan, text_lines_raw
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w", encoding="utf-8") as file:
+        file.writelines(f"line {n}\n" for n in range(1, 50_001))
+    settings = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "3"}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        scan = save_scan(text_lines_raw(spark.read.text(f"{scratch}/in")), f"{scratch}/scan")
+        assert scan.select("_block").distinct().count() > 1
+        numbered = number_lines(scan)
+        spark.conf.set("spark.sql.files.minPartitionNum", "11")
+        rows = numbered.collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(rows) == 50_000 and all(row["line"] == f"line {row['line_no']}" for row in rows)
