@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Timestamps count microseconds in 64 bits.
+LAST_EPOCH_SECOND = (2**63 - 1) // 1_000_000
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -46,8 +50,15 @@ def split_literal(line: Column | str, delimiter: str, drop_trailing_empty: bool
 
 
 def field_count(line: Column | str, delimiter: str) -> Column:
-    """Number of ``delimiter``-separated fields, trailing empty fields counted; a blank line has one."""
-    return F.size(split_literal(line, delimiter))
+    """Number of ``delimiter``-separated fields, trailing empty fields counted; a blank line has one.
+
+    Counts delimiters by what removing them takes away, which is cheaper than splitting.
+    """
+    if not delimiter:
+        raise ValueError("the delimiter must not be empty")
+    text = _col(line)
+    removed = F.length(text) - F.length(F.replace(text, F.lit(delimiter), F.lit("")))
+    return (removed / len(delimiter)).cast("int") + 1
 
 
 def null_marker(value: Column | str, marker: str = "\\N") -> Column:
@@ -86,13 +97,10 @@ def strict_timestamp_ntz(value: Column | str) -> Column:
 def epoch_text_to_timestamp(value: Column | str) -> Column:
     """The UTC instant for epoch-seconds text of the form ``<digits>.0``, else null.
 
-    At most twelve digits are read, which covers every representable instant.
+    Null too if the instant lies beyond the last timestamp that Spark can hold.
     """
-    v = _col(value)
-    return F.when(
-        v.rlike(r"\A[0-9]{1,12}\.0\z"),
-        F.timestamp_seconds(F.regexp_extract(v, r"\A([0-9]+)\.0\z", 1).cast("bigint")),
-    )
+    seconds = F.regexp_extract(_col(value), r"\A([0-9]+)\.0\z", 1).try_cast("bigint")
+    return F.when(seconds <= LAST_EPOCH_SECOND, F.timestamp_seconds(seconds))
 
 
 def repair_utf8(value: Column | str) -> Column:

@@ -23,14 +23,3 @@ def keep_latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_latest")
     merged = df.groupBy(*key).agg(packed)
     return merged.select(*[F.col(c) if c in key else F.col(f"_latest.{c}").alias(c) for c in df.columns])
-
-
-def merge_latest(
-    current: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Upsert ``incoming`` into ``current``: new keys inserted, a key replaced by a later row.
-
-    Merging the same rows twice changes nothing, and merging deliveries one by
-    one gives the same table as merging them all at once.
-    """
-    return keep_latest(current.unionByName(incoming), key, order)

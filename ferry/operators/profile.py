@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.functions.fields import null_marker
@@ -72,22 +72,22 @@ def repeat_report(lines: DataFrame) -> DataFrame:
 
     A non-blank line counts as ``repeated_from_earlier`` when the same text
     was first delivered in a file earlier by name, and as ``repeated_in_file``
-    when it repeats an earlier line of its own file, the file where that text
-    first appeared.  Lines are compared by a 128-bit hash of their text.
-    Occurrences are first counted per (text, file), so a line repeated
-    millions of times becomes one row per file before the per-text window
-    finds its first file.
+    when it repeats an earlier line of its own file; it may count as both.
+    Lines are compared by a 128-bit hash of their text.  Occurrences are first
+    counted per (text, file), so a line repeated millions of times becomes one
+    row per file; each text's first file then comes from an aggregate and a
+    join, not from a window over all of the text's files.
     """
     text = F.col("line")
     keyed = lines.where(text != F.lit("")).select(
         "file", F.xxhash64(text).alias("_h1"), F.xxhash64(F.lit(0x5BD1E995), text).alias("_h2")
     )
     per_file = keyed.groupBy("_h1", "_h2", "file").agg(F.count(F.lit(1)).alias("_c"))
-    first = F.min("file").over(Window.partitionBy("_h1", "_h2"))
-    per_file = per_file.withColumn("_first", first)
+    firsts = per_file.groupBy("_h1", "_h2").agg(F.min("file").alias("_first"))
+    per_file = per_file.join(firsts, ["_h1", "_h2"])
     repeats = per_file.groupBy("file").agg(
         F.sum(F.when(F.col("file") > F.col("_first"), F.col("_c")).otherwise(0)).alias("repeated_from_earlier"),
-        F.sum(F.when(F.col("file") == F.col("_first"), F.col("_c") - 1).otherwise(0)).alias("repeated_in_file"),
+        F.sum(F.col("_c") - 1).alias("repeated_in_file"),
     )
     totals = lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines_in"))
     return totals.join(repeats, "file", "left").select(

@@ -14,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.functions.fields import split_literal
+from ferry.functions.fields import field_count, split_literal
 
 MATCH_DELIMITER = "::"
 MATCH_FIELDS = (
@@ -54,9 +54,10 @@ def generated_names(width: int) -> list[str]:
 def with_field_count(
     lines: DataFrame, delimiter: str, line_col: str = "line", drop_trailing_empty: bool = False
 ) -> DataFrame:
-    """Add the split fields (``_parts``) and their count ``n_fields`` to a lines table."""
-    parts = split_literal(F.col(line_col), delimiter, drop_trailing_empty)
-    return lines.withColumn(_PARTS, parts).withColumn("n_fields", F.size(F.col(_PARTS)))
+    """Add the number of fields, ``n_fields``, to a lines table."""
+    if drop_trailing_empty:
+        return lines.withColumn("n_fields", F.size(split_literal(line_col, delimiter, True)))
+    return lines.withColumn("n_fields", field_count(line_col, delimiter))
 
 
 def _width_check(width: int, line_col: str, has_position: bool):
@@ -104,7 +105,7 @@ def split_fields(
         counted = counted.where(F.col("n_fields") >= F.lit(width))
     else:
         raise ValueError("short must be 'fail' or 'skip'")
-    return counted.select(
+    return counted.withColumn(_PARTS, split_literal(line_col, delimiter, drop_trailing_empty)).select(
         *[F.col(c) for c in keep],
         *[F.get(F.col(_PARTS), i).alias(name) for i, name in enumerate(cols)],
     )

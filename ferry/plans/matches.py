@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ferry.functions.fields import repair_utf8, strict_date
 from ferry.operators.latest import keep_latest
-from ferry.operators.joins import join_small
 from ferry.operators.profile import reconciliation, repeat_report
 from ferry.operators.records import typed_matches
 from ferry.operators.split import MATCH_DELIMITER, MATCH_FIELDS, rejected_lines, split_fields
@@ -157,13 +156,15 @@ def matches_by_season(spark: SparkSession, tables_dir: str, out_dir: str | None
     larger than the advisory partition size into several writers (and merges
     small ones), so a season holding a large share of the rows is neither one
     task nor one huge file, and small seasons do not scatter into many tiny
-    files.
+    files.  A folder name can't hold an empty value, so an empty season comes back
+    from Spark's folder for nulls; parsed fields are never null.
     """
     out_dir = out_dir or new_work_dir(spark, "matches-by-season")
     parsed = parsed_matches(match_lines(spark, tables_dir))
     write(parsed.hint("rebalance", "season"), Target(out_dir, Format.PARQUET, partition_by=("season",)))
     schema = ", ".join(f"{c} STRING" for c in MATCH_FIELDS)
-    return spark.read.schema(schema).parquet(out_dir).select(*MATCH_FIELDS)
+    stored = spark.read.schema(schema).parquet(out_dir)
+    return stored.withColumn("season", F.coalesce("season", F.lit(""))).select(*MATCH_FIELDS)
 
 
 def match_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,8 +215,8 @@ SELECT CASE WHEN regexp_full_match(match_id, '[0-9]+') THEN TRY_CAST(match_id AS
        CASE WHEN regexp_full_match(away_goals, '[0-9]+') THEN TRY_CAST(away_goals AS INTEGER) END AS away_goals,
        CASE WHEN regexp_full_match(match_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
             THEN CAST(try_strptime(match_date, '%d/%m/%Y') AS DATE) END AS match_date,
-       CASE WHEN regexp_full_match(epoch_text, '[0-9]{1,12}\\.0')
-            THEN to_timestamp(CAST(split_part(epoch_text, '.', 1) AS BIGINT)) END AS kickoff_ts
+       CASE WHEN regexp_full_match(epoch_text, '[0-9]+\\.0') AND TRY_CAST(split_part(epoch_text, '.', 1) AS BIGINT) <= 9223372036854
+            THEN to_timestamp(TRY_CAST(split_part(epoch_text, '.', 1) AS BIGINT)) END AS kickoff_ts
 FROM parsed"""
 
 DISTINCT_MATCHES_SQL = _PARSED_MATCHES_CTE + f"""
@@ -267,8 +268,7 @@ def match_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     Club names are compared exactly after decoding the register's bytes as
     UTF-8; when several register rows share a name, the one with the smallest
     team_id counts, so a match is never repeated.  Matches whose home club is
-    not registered keep null venue columns.  The register is broadcast after
-    a size check (see ``join_small``).
+    not registered keep null venue columns.
     """
     register = read_table(spark, tables_dir, "team_register").select(
         "team_id", repair_utf8("name").alias("name"), repair_utf8("stadium").alias("stadium"), "capacity"
@@ -277,7 +277,7 @@ def match_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min_by(F.struct("stadium", "capacity"), F.col("team_id")).alias("v")
     ).select(F.col("name").alias("_club"), F.col("v.stadium").alias("stadium"), F.col("v.capacity").alias("capacity"))
     parsed = parsed_matches(match_lines(spark, tables_dir))
-    joined = join_small(parsed, venues, parsed["home_team"] == venues["_club"], "left")
+    joined = parsed.join(venues, parsed["home_team"] == venues["_club"], "left")
     return joined.select(*MATCH_FIELDS, "stadium", "capacity")
 
 
@@ -321,7 +321,7 @@ per_file AS (
   FROM match_lines m JOIN firsts f USING (line) GROUP BY m.file, m.line
 )
 SELECT t.file, t.lines_in,
-       coalesce(sum(CASE WHEN p.file = p.first_file THEN p.c - 1 ELSE 0 END), 0) AS repeated_in_file,
+       coalesce(sum(p.c - 1), 0) AS repeated_in_file,
        coalesce(sum(CASE WHEN p.file > p.first_file THEN p.c ELSE 0 END), 0) AS repeated_from_earlier
 FROM (SELECT file, count(*) AS lines_in FROM match_lines GROUP BY file) t
 LEFT JOIN per_file p ON p.file = t.file

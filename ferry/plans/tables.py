@@ -119,7 +119,8 @@ def rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     version comes from ``with_previous``, so an episode with very many
     versions is still spread over several tasks.
     """
-    versions = read_table(spark, tables_dir, "episodes").dropDuplicates(["episode_id", "updated_at"])
+    episodes = read_table(spark, tables_dir, "episodes").select("episode_id", "updated_at", "title", "rating")
+    versions = episodes.dropDuplicates(["episode_id", "updated_at"])
     linked = with_previous(versions, ["episode_id"], ["updated_at"], ["rating"])
     return linked.where(F.col("has_previous")).select(
         "episode_id",

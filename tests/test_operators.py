@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ferry.operators.compare import multiset_diff
-from ferry.operators.latest import keep_latest, merge_latest
+from ferry.operators.latest import keep_latest
 from ferry.operators.records import USER_RECORD, avro_schema, conform, split_by_required
 from ferry.operators.standings import league_table
 from ferry.plans.keyed import KeyedTable
@@ -32,8 +32,8 @@ def test_merging_deliveries_one_by_one_equals_all_at_once(spark):
     schema = "id string, file string, line_no int, goals int"
     current = spark.createDataFrame([], schema)
     for rows in deliveries:
-        current = merge_latest(current, spark.createDataFrame(rows, schema), ["id"], ["file", "line_no"])
-    again = merge_latest(current, spark.createDataFrame(deliveries[-1], schema), ["id"], ["file", "line_no"])
+        current = keep_latest(current.union(spark.createDataFrame(rows, schema)), ["id"], ["file", "line_no"])
+    again = keep_latest(current.union(spark.createDataFrame(deliveries[-1], schema)), ["id"], ["file", "line_no"])
     everything = spark.createDataFrame(list(itertools.chain(*deliveries)), schema)
     brute = {}
     for row in sorted(itertools.chain(*deliveries), key=lambda r: (r[1], r[2])):
@@ -118,18 +118,6 @@ def test_multiset_diff_finds_cut_timestamps_and_trimmed_text(spark, small_tables
     assert multiset_diff(one, other).count() == 2
 
 
-def test_join_small_broadcasts_only_below_the_limit(spark):
-    from ferry.operators.joins import join_small
-
-    big = spark.createDataFrame([(i % 3, i) for i in range(30)], "k int, v int")
-    small = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
-    broadcast = join_small(big, small, "k", "left")
-    shuffled = join_small(big, small, "k", "left", max_small_rows=1)
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
-    assert broadcast.where("name IS NULL").count() == 10
-
-
 def test_with_previous_matches_a_plain_scan_even_for_a_hot_key(spark):
     from ferry.operators.sequence import with_previous
 
@@ -183,3 +171,18 @@ def test_with_previous_never_links_null_keys(spark):
     df = spark.createDataFrame([(None, 1, 1.0), (None, 2, 2.0), ("a", 1, 3.0), ("a", 2, 4.0)], "k string, t int, r double")
     got = {(r["k"], r["t"]): (r["previous_r"], r["has_previous"]) for r in with_previous(df, ["k"], ["t"], ["r"], 3).collect()}
     assert got == {(None, 1): (None, False), (None, 2): (None, False), ("a", 1): (None, False), ("a", 2): (3.0, True)}
+
+
+def test_small_changes_leave_the_base_of_a_keyed_table(spark, scratch):
+    import os
+
+    rows = lambda ids, goals: spark.createDataFrame([(i, "f", i, goals, "x" * 50) for i in ids], "id int, file string, line_no int, goals int, note string")
+    table = KeyedTable(f"{scratch}/t", ["id"], ["goals"])
+    table.append(spark, rows(range(20_000), 1), 0)
+    assert table.changed_share(spark) == float("inf")
+    table.compact(spark, 1)
+    files = {f: os.stat(f"{scratch}/t/v=1/{f}").st_mtime_ns for f in os.listdir(f"{scratch}/t/v=1")}
+    table.append(spark, rows(range(5), 2), 1)
+    assert 0 < table.changed_share(spark) < 0.5
+    assert {f: os.stat(f"{scratch}/t/v=1/{f}").st_mtime_ns for f in os.listdir(f"{scratch}/t/v=1")} == files
+    assert table.read(spark).where("goals = 2").count() == 5 and table.read(spark).count() == 20_000

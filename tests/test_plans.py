@@ -76,7 +76,7 @@ def test_season_filter_prunes_to_one_folder(spark, small_tables, scratch):
     season = table.select("season").first()["season"]
     one = table.where(F.col("season") == season)
     text = plan(one)
-    assert "PartitionFilters: [isnotnull(season" in text and season in text
+    assert "PartitionFilters: [(coalesce(season" in text and season in text
     read = spark.read.parquet(out).where(F.col("season") == season).select("_metadata.file_path").distinct()
     files = [r[0] for r in read.collect()]
     assert files and all(f"season={season}/" in f for f in files)
