@@ -27,7 +27,6 @@ them are emptied if long enough; rows may share ids, as texts are told apart by
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
