@@ -1,4 +1,4 @@
-"""Reusable jobs: convert a table, ingest delimited deliveries, compact files, query a view."""
+"""Reusable jobs: convert a table, compact files, query a view."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.operators.split import names_from, rejected_lines, split_fields
 from ferry.sinks.writers import write
 from ferry.sources.formats import Format, Source, Target
 from ferry.sources.readers import load
@@ -82,33 +81,6 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     return df.limit(n)
 
 
-def ingest_delimited(
-    lines: DataFrame,
-    delimiter: str,
-    names: str | Sequence[str],
-    target: Target,
-    rejected_target: Target | None = None,
-    drop_trailing_empty: bool = False,
-) -> DataFrame:
-    """Split a lines table into named string columns and write it; short lines go aside.
-
-    Lines with too few fields are written to ``rejected_target`` (file,
-    line_no, line, n_fields) when one is given, otherwise they stop the job.
-    ``drop_trailing_empty`` splits like the JVM's ``String.split`` (trailing
-    empty fields dropped).  Returns the accepted rows as written (the plan,
-    not a copy).
-    """
-    cols = names_from(names)
-    drop = drop_trailing_empty
-    if rejected_target is not None:
-        write(rejected_lines(lines, delimiter, len(cols), drop_trailing_empty=drop), rejected_target)
-        parsed = split_fields(lines, delimiter, cols, short="skip", drop_trailing_empty=drop)
-    else:
-        parsed = split_fields(lines, delimiter, cols, short="fail", drop_trailing_empty=drop)
-    write(parsed, target)
-    return parsed
-
-
 def input_bytes(df: DataFrame) -> int:
     """Size in bytes that Spark's statistics give for ``df`` (file sizes for a plain scan)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
