@@ -52,6 +52,27 @@ def read_back(spark: SparkSession, target: Target, written: DataFrame | None = N
     return load(spark, Source(target.path, fmt, options, schema))
 
 
+def convert_all(spark: SparkSession, plan: Sequence[tuple[str, Source, Target]]) -> DataFrame:
+    """Run named conversions one after the other and report on each; one that fails doesn't stop the others.
+
+    Returns ``source`` (the name), ``source_format``, ``target_format``, ``status`` (done or
+    failed), ``rows_in``, ``rows_out`` (read back from the target) and ``error``.
+    """
+    report = []
+    for name, source, target in plan:
+        rows_in = rows_out = error = None
+        try:
+            rows_in = load(spark, source).count()
+            rows_out = convert(spark, source, target).count()
+        except Exception as failure:  # whatever stops one conversion is reported, not raised
+            error = f"{type(failure).__name__}: {failure}"
+        formats = (Format.of(source.format).value, Format.of(target.format).value)
+        report.append((name, *formats, "failed" if error else "done", rows_in, rows_out, error))
+    return spark.createDataFrame(
+        report, "source string, source_format string, target_format string, status string, rows_in long, rows_out long, error string"
+    )
+
+
 def sql_over_view(
     spark: SparkSession, df: DataFrame, view: str, query: str, args: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -85,6 +85,18 @@ def latest_episodes(spark: SparkSession, tables_dir: str, table_dir: str | None
     return table.merge(spark, read_table(spark, tables_dir, "episodes"), version)
 
 
+def missing_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in the episode numbers of each show's seasons, as unbroken runs that were never delivered.
+
+    Numbers are made distinct first, so the window per season holds one row per number.
+    """
+    numbers = latest_episodes(spark, tables_dir).where("episode_no >= 1").select("series", "season_no", "episode_no").distinct()
+    before = F.lag("episode_no", 1, 0).over(Window.partitionBy("series", "season_no").orderBy("episode_no"))
+    return numbers.withColumn("before", before).where("episode_no > before + 1").select(
+        "series", "season_no", (F.col("before") + 1).alias("first_missing"), (F.col("episode_no") - 1).alias("last_missing")
+    )
+
+
 def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per show, over the newest version of each episode: episodes, rated episodes,
     average rating, total running time, first and last air date, and
@@ -286,3 +298,14 @@ SELECT '{' || concat_ws(',',
          '"age":' || CAST(age AS VARCHAR),
          '"last_name":' || to_json(last_name)) || '}' AS value
 FROM user_records"""
+
+MISSING_EPISODES_SQL = """
+WITH latest AS (
+  SELECT * FROM episodes QUALIFY row_number() OVER (PARTITION BY episode_id ORDER BY updated_at DESC) = 1
+),
+numbers AS (SELECT DISTINCT series, season_no, episode_no FROM latest WHERE episode_no >= 1),
+gaps AS (
+  SELECT *, lag(episode_no, 1, 0) OVER (PARTITION BY series, season_no ORDER BY episode_no) AS b FROM numbers
+)
+SELECT series, season_no, CAST(b + 1 AS INTEGER) AS first_missing, CAST(episode_no - 1 AS INTEGER) AS last_missing
+FROM gaps WHERE episode_no > b + 1"""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ferry.operators.split import MATCH_DELIMITER, MATCH_FIELDS, names_from, split_fields
+from ferry.operators.split import MATCH_DELIMITER, MATCH_FIELDS, names_from, split_fields, with_field_count
 from ferry.plans.ingest import short_lines
 from ferry.plans.keyed import KeyedTable
 from ferry.session import list_subdirs, passing_work_dir, path_exists
@@ -155,6 +155,46 @@ def start_home_team_counts(
     return _writer(counts, checkpoint_dir, trigger, name).outputMode("complete").foreachBatch(publish).start()
 
 
+def start_daily_intake(
+    spark: SparkSession,
+    feeds: Mapping[str, tuple[str, str, int]],
+    deliveries: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: Trigger = AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Running totals of lines received, rejected and overdue, per UTC day of arrival and feed.
+
+    ``feeds`` maps a feed's name to its watched folder, delimiter and number of fields.
+    ``deliveries`` is the delivery log (file, due_at, arrived_at); lines of files that it
+    doesn't list count under a null day. The totals are streaming state without a
+    watermark, so no line comes too late; each micro-batch publishes them as a snapshot.
+    """
+    log = deliveries.groupBy("file").agg(F.min(F.struct("arrived_at", "due_at")).alias("log"))
+    received = None
+    for feed, (watch_dir, delimiter, width) in feeds.items():
+        lines = text_lines_raw(_reader(spark, max_files_per_trigger).text(watch_dir))
+        short = with_field_count(lines, delimiter).select("file", F.lit(feed).alias("feed"), (F.col("n_fields") < width).alias("short"))
+        received = short if received is None else received.union(short)
+    arrived = F.col("log.arrived_at")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(arrived) / 86400).cast("int"))
+    count = lambda condition: F.count(F.when(condition, F.lit(1)))
+    totals = received.join(log, "file", "left").groupBy(day.alias("day"), "feed").agg(
+        F.count(F.lit(1)).alias("lines"),
+        count(F.col("short")).alias("rejected"),
+        count(arrived > F.col("log.due_at")).alias("overdue"),
+        F.max(arrived).alias("last_arrival"),
+    )
+    _owned_outputs(spark, checkpoint_dir, out_dir)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write(batch, Target(f"{out_dir}/batch_id={batch_id}", Format.PARQUET, mode="overwrite"))
+
+    return _writer(totals, checkpoint_dir, trigger, name).outputMode("complete").foreachBatch(publish).start()
+
+
 def start_keyed_upsert_lines(
     spark: SparkSession,
     watch_dir: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ferry.plans import dumps, matches, tables
+from ferry.plans import dumps, matches, seasons, tables
 from tests.conftest import bag, duck_rows
 
 CASES = [
@@ -24,6 +24,11 @@ CASES = [
     (matches.delivery_repeat_report, matches.DELIVERY_REPEATS_SQL),
     (matches.match_venues, matches.MATCH_VENUES_SQL),
     (matches.late_match_lines, matches.LATE_MATCH_LINES_SQL),
+    (seasons.canonical_matches, seasons.CANONICAL_MATCHES_SQL),
+    (seasons.head_to_head, seasons.HEAD_TO_HEAD_SQL),
+    (seasons.standings_by_matchday, seasons.STANDINGS_BY_MATCHDAY_SQL),
+    (seasons.match_version_history, seasons.MATCH_VERSION_HISTORY_SQL),
+    (tables.missing_episodes, tables.MISSING_EPISODES_SQL),
     (dumps.quarantine_dump_lines, dumps.REJECTED_DUMP_LINES_SQL),
     (dumps.appearances, dumps.APPEARANCES_SQL),
     (dumps.dump_widths, dumps.DUMP_WIDTHS_SQL),
