@@ -34,6 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.batches import slices
+
 #: Fields of a header line by ARC version, where the version block doesn't name them.
 FIELDS = {
     "1": "URL IP-address Archive-date Content-type Archive-length",
@@ -105,7 +107,7 @@ def parse_archives(archives: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in PARSED.split(",")]
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for key, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for number, (fields, body) in enumerate(parse_arc(content.as_py() or b"")):
@@ -126,7 +128,7 @@ def parse_archives(archives: DataFrame) -> DataFrame:
 
 def _warc_record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A WARC record, without its closing blank lines, per parsed record with ``first``, the place of its payload."""
-    for batch in batches:
+    for batch in slices(batches):
         made = []
         for r in batch.to_pylist():
             first = r["first"]

@@ -24,7 +24,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.llm.batches import slices
+
 #: Splits a text before encoding; no token crosses a split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space followed by a word. The pattern above always splits where white space follows something else.
@@ -54,15 +56,20 @@ class Encoder:
         lines = (line.split() for line in ranks_file.splitlines() if line)
         self.tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         self.ids = {token: rank for rank, token in self.tokens.items()}
-        self.automaton = ahocorasick.Automaton()
-        for token, rank in self.ids.items():
-            self.automaton.add_word(token.decode("latin-1"), rank)
-        self.automaton.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN)
         self.chunk = re.compile(CHUNK_PATTERN)
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds every token in a piece; decoding does without it."""
+        found = ahocorasick.Automaton()
+        for token, rank in self.ids.items():
+            found.add_word(token.decode("latin-1"), rank)
+        found.make_automaton()
+        return found
+
     def merge(self, piece: bytes) -> list[bytes]:
         """Tokens of a short piece by merging, lowest rank first; its time grows with the square of the length."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
@@ -153,9 +160,9 @@ def _add_column(df: DataFrame, column: str, of: str, ranks_file: bytes, work) ->
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
-            made = [work(encoder, value.as_py()) for value in batch.column(batch.schema.get_field_index(of))]
+        for batch in slices(batches):
             kept = [i for i, name in enumerate(batch.schema.names) if name != column]
+            made = [work(encoder, value.as_py()) for value in batch.column(batch.schema.get_field_index(of))]
             arrays = [*(batch.column(i) for i in kept), pa.array(made, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, [*(batch.schema.names[i] for i in kept), column])
 

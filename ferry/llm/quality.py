@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.llm.batches import slices
 from ferry.llm.saved import saved
 
 #: Score from which a document counts as good.
@@ -97,7 +98,7 @@ def with_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of the documents and ``statistics``, an array of doubles."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(len(keep))
             found = [text_statistics(text.as_py()).tolist() for text in texts]
             arrays = [*(batch.column(i) for i in range(len(keep))), pa.array(found, pa.list_(pa.float64()))]
@@ -233,14 +234,14 @@ def fit_documents(documents: DataFrame, labels: DataFrame) -> QualityModel:
 def good_documents(documents: DataFrame, model: QualityModel, least: float = GOOD) -> DataFrame:
     """The documents, all columns kept, that score ``least`` or more."""
 
-    @F.pandas_udf("boolean")
-    def is_good(texts):
-        import pandas as pd
+    place = documents.columns.index("text")
 
-        found = [text_statistics(text) for text in texts]
-        return pd.Series(model.score(np.stack(found)) >= least if found else [], dtype=bool)
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            scores = model.score(np.stack([text_statistics(text.as_py()) for text in batch.column(place)]))
+            yield batch.filter(pa.array(scores >= least))
 
-    return documents.where(is_good("text"))
+    return documents.mapInArrow(choose, documents.schema)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
