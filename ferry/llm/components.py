@@ -19,15 +19,17 @@ def components(links: DataFrame) -> DataFrame:
     whose large partitions Spark splits, and minima are taken before rows are moved.
     """
     a, b = links.columns
+    # Minima are saved before the join: Spark splits its large partitions only if no aggregate shares its stage.
     edges = saved(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
     before = None
     while (now := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()) != before:
         before = now
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(edges.select("low", "high"))
         smallest = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+        smallest = saved(smallest)
         raised = both.join(smallest, "node").where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        raised = raised.distinct()
-        smallest = raised.groupBy("node").agg(F.min("other").alias("least"))
+        raised = saved(raised.distinct())
+        smallest = saved(raised.groupBy("node").agg(F.min("other").alias("least")))
         lowered = raised.join(smallest, "node").where("other > least").select("other", "least")
         edges = saved(lowered.union(smallest).distinct().toDF("high", "low"))
     roots = edges.select("low").distinct()

@@ -39,6 +39,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.batches import slices
 from ferry.llm.components import components
 from ferry.llm.saved import saved
 from ferry.llm.shingles import mixed, shared, shingle_set
@@ -81,7 +82,7 @@ def describe(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, n_shingles, set_key, bands) per document; equal texts, and equal sets, have equal keys."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, keys, bands = [], [], []
             for text in batch.column(2):
                 found = shingle_set(text.as_py())
@@ -122,7 +123,7 @@ def compare(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple[str | None, np.ndarray] = (None, np.zeros(0, np.uint64))
-        for batch in batches:
+        for batch in slices(batches):
             common, total = [], []
             for text_a, text_b in zip(batch.column(2), batch.column(3)):
                 if (text := text_b.as_py()) != last[0]:  # a bucket's pairs share b and mostly come together
@@ -147,7 +148,8 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = described.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "bands")).alias("of"))
     sets = saved(sets.select("set_key", F.col("of.doc_id").alias("a"), F.col("of.bands").alias("bands")))
     members = sets.select("a", F.explode("bands").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
+    # Saved first: Spark splits the large partitions of a join only if no aggregate shares its stage.
+    centres = saved(members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last"))
     placed = saved(members.join(centres, "bucket").where("a != b"))
     # An id with several texts is compared by each of them.
     texts = documents.select("doc_id", "text")
@@ -158,9 +160,9 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     in_group = placed.join(groups.withColumnRenamed("id", "a"), "a", "left").join(
         compared.select("a", "b", (1 - F.col("common") / F.col("total")).alias("distance")), ["a", "b"]
     )
-    in_group = in_group.select("bucket", "a", "distance", F.coalesce("component_id", "a").alias("group"))
-    mixed_buckets = in_group.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    left = saved(in_group.join(mixed_buckets.select("bucket"), "bucket"))
+    in_group = saved(in_group.select("bucket", "a", "distance", F.coalesce("component_id", "a").alias("group")))
+    several = in_group.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    left = saved(in_group.join(saved(several.select("bucket")), "bucket"))
     drawn = sketches(_texts_of(texts, left.select("a"))).withColumnRenamed("id", "a")
     left = saved(left.join(drawn, "a"))
     x, y = left.alias("x"), left.alias("y")
