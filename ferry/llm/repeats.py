@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.batches import slices
 from ferry.llm.saved import saved
 from ferry.llm.shingles import Powers, mixed, running_hash
 from ferry.llm.suffixes import order
@@ -130,7 +131,7 @@ def _anchored(texts: DataFrame, length: int) -> DataFrame:
     names = ["anchor", "stretch", "text_key", "start", "windows", "offset"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows, keys = [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for found in stretches(np.frombuffer((text.as_py() or "").encode("utf-8"), np.uint8), length):
@@ -156,7 +157,7 @@ def _pieces(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     names = ["anchor", "stretch", "text_key", "start", "windows", "offset", "n", "piece"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for key, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 raw = text.as_py().encode("utf-8")
@@ -204,13 +205,15 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, sorted_together: int
     ``texts`` has (text_key, text), where equal texts have equal keys.
     """
     anchored = _anchored(texts, length)
-    again = anchored.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Saved first: Spark splits the large partitions of a join only if no aggregate shares its stage.
+    again = saved(anchored.groupBy("anchor").count().where("count > 1").select("anchor"))
     anchored = saved(anchored.join(again, "anchor", "left_semi"))
     place = F.struct("text_key", "start", "windows", "offset")
     different = saved(anchored.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(place).alias("at")))
-    whole = anchored.join(different.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
+    repeated = saved(different.where("n > 1").select("anchor", "stretch"))
+    whole = anchored.join(repeated, ["anchor", "stretch"], "left_semi")
 
-    shared = different.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1")
+    shared = saved(different.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1"))
     edges = saved(different.join(shared, "anchor").select("anchor", "stretch", "n", "pieces", "at.*"))
     few, many = edges.where(F.col("pieces") <= sorted_together), edges.where(F.col("pieces") > sorted_together)
     found = _sorted_edges(_pieces(texts, few, length), length)
@@ -240,7 +243,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, sorted_together:
     size = ranges.agg(F.sum(F.size("ranges"))).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, removed, kept = [], [], []
             for text, found in zip(batch.column(1), batch.column(2)):
                 raw = (text.as_py() or "").encode("utf-8")
