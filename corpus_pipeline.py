@@ -23,8 +23,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with nearly the same text."""
-    return similar.drop_similar(docs)
+    """One document of each group whose texts have at least 80% of their word sequences in common."""
+    return similar.drop_similar(docs, 80)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

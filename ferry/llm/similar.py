@@ -7,7 +7,8 @@ Candidates come from min-max hashing: each of the permutations of all sequences
 two values of a set, its first and its last member. Both match between two
 sets with a probability equal to their similarity, so a signature takes half the
 hash evaluations. Signatures are cut into bands, and sets that agree on a band meet in
-a bucket. At a similarity of 0.85, a pair fails to meet with probability 5e-5.
+a bucket. There are so many bands that a pair just similar enough fails to meet with
+probability 5e-5: 21 at a similarity of 0.85, 33 at 0.8.
 
 Buckets can hold any share of the documents, so their pairs are never listed:
 
@@ -46,19 +47,29 @@ from ferry.llm.shingles import mixed, shared, shingle_set
 
 #: Two documents are linked from so many percent of common sequences on.
 PERCENT = 85
-BANDS = 21
 VALUES_PER_BAND = 6
-_random = np.random.default_rng(21)
-_PERMUTATIONS, _SKETCH = (
-    _random.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for n in (BANDS * VALUES_PER_BAND // 2, 1024)
-)
+#: A pair that is just similar enough shares no band with this probability at most.
+MISSED = 5e-5
+
+
+def _permutations(seed: int, n: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+_SKETCH = _permutations(22, 1024)
 #: So many values are permuted at a time, which bounds the memory that a long text takes.
 _BLOCK = 1 << 20
 #: Tables of up to so many rows of fixed width are sent to every executor (under 50 MB).
 BROADCAST_ROWS = 500_000
 
 
-def signature(found: np.ndarray, permutations: np.ndarray = _PERMUTATIONS) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """How many bands it takes to find pairs with so many percent of common sequences."""
+    agree = (percent / 100) ** VALUES_PER_BAND
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+
+
+def signature(found: np.ndarray, permutations: np.ndarray) -> np.ndarray:
     """First and last member of a set under each permutation."""
     low = np.full(len(permutations), 2**64 - 1, np.uint64)
     high = np.zeros(len(permutations), np.uint64)
@@ -69,17 +80,18 @@ def signature(found: np.ndarray, permutations: np.ndarray = _PERMUTATIONS) -> np
     return np.concatenate([low, high])
 
 
-def band_keys(found: np.ndarray) -> np.ndarray:
+def band_keys(found: np.ndarray, permutations: np.ndarray) -> np.ndarray:
     """A bucket key per band; keys of different bands don't meet."""
-    rows = mixed(signature(found)).reshape(VALUES_PER_BAND, BANDS)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
+    rows = mixed(signature(found, permutations)).reshape(VALUES_PER_BAND, -1)
+    keys = np.arange(1, rows.shape[1] + 1, dtype=np.uint64)
     for row in rows:
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + row)
     return keys.view(np.int64)
 
 
-def describe(documents: DataFrame) -> DataFrame:
+def describe(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, text_key, n_shingles, set_key, bands) per document; equal texts, and equal sets, have equal keys."""
+    permutations = _permutations(21, bands_for(percent) * VALUES_PER_BAND // 2)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -89,7 +101,7 @@ def describe(documents: DataFrame) -> DataFrame:
                 sizes.append(len(found))
                 # Two independent sums of the members.
                 keys.append(b"".join(int(mixed(found ^ np.uint64(s)).sum()).to_bytes(8, "big") for s in (1, 2)) if len(found) else None)
-                bands.append(band_keys(found) if len(found) else None)
+                bands.append(band_keys(found, permutations) if len(found) else None)
             columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
             names = ["doc_id", "text_key", "n_shingles", "set_key", "bands"]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
@@ -144,7 +156,7 @@ def compare(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept, text_key) per row of ``documents`` (doc_id, text); one of each group is kept."""
-    described = saved(describe(documents))
+    described = saved(describe(documents, percent))
     sets = described.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "bands")).alias("of"))
     sets = saved(sets.select("set_key", F.col("of.doc_id").alias("a"), F.col("of.bands").alias("bands")))
     members = sets.select("a", F.explode("bands").alias("bucket"))

@@ -1,7 +1,7 @@
 import random
 import re
 
-from ferry.llm.similar import drop_similar, group_similar
+from ferry.llm.similar import VALUES_PER_BAND, bands_for, drop_similar, group_similar
 
 
 def sequences(text: str | None) -> set[tuple[str, ...]]:
@@ -38,6 +38,12 @@ def test_groups_match_comparing_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_few_pairs_share_no_band_at_any_percentage():
+    assert bands_for(85) == 21 and bands_for(100) == 1
+    for percent in (50, 80, 85, 95):
+        assert (1 - (percent / 100) ** VALUES_PER_BAND) ** bands_for(percent) <= 5e-5
+
+
 def test_odd_rows(spark, odd_documents):
     left = drop_similar(odd_documents)
     assert left.columns == odd_documents.columns
