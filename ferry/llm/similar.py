@@ -25,7 +25,8 @@ All comparisons use the full sets.
 
 Odd rows: null and blank texts have no set and link with nothing; texts under five
 words are one sequence; rows that share an id count as one document; a row without an
-id takes the id of its group, or none, and is kept only in the latter case.
+id takes the id of its group, or none, and is kept only in the latter case. Where documents
+are dropped, only texts count: different texts of one id, or without an id, are documents of their own.
 """
 
 from __future__ import annotations
@@ -198,18 +199,30 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """(id, document) per row: its doc_id, or a hash where it has none or shares it with another text."""
+    doc_id = F.col("doc_id").cast("long").alias("id")
+    keys = documents.select(doc_id, F.xxhash64("text").alias("text_key")).where("id is not null")
+    several = keys.groupBy("id").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low != high")
+    several = saved(several.select("id", F.lit(True).alias("several")))
+    n = several.count()
+    packed = documents.select(doc_id, F.struct("*").alias("document"))
+    packed = packed.join(F.broadcast(several) if n <= BROADCAST_ROWS else several, "id", "left") if n else packed.withColumn("several", F.lit(False))
+    # Hashes lie above usual ids, so that a group keeps the document with the smallest of those.
+    own = F.xxhash64("id", "document.text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    return packed.select(F.when(F.col("id").isNull() | F.coalesce("several", F.lit(False)), own).otherwise(F.col("id")).alias("id"), "document")
+
+
 def drop_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents, all columns kept, with one left of each group. Of rows that share an id, one stays."""
-    groups = group_similar(documents, percent).where("kept")
-    by_text = F.when(F.col("doc_id").isNull(), F.col("text_key"))
-    chosen = saved(groups.groupBy("doc_id", by_text.alias("only")).agg(F.min("text_key").alias("text_key"), F.count("*").alias("n")).drop("only"))
+    """The documents, all columns kept, with one row left of each group of equal or similar texts."""
+    numbered = _numbered(documents)
+    groups = group_similar(numbered.select(F.col("id").alias("doc_id"), F.col("document.text").alias("text")), percent).where("kept")
+    chosen = saved(groups.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n")))
     few = chosen.count() <= BROADCAST_ROWS
-    packed = documents.select(F.struct("*").alias("document"))
-    same = F.col("document.doc_id").cast("long").eqNullSafe(F.col("doc_id")) & F.xxhash64("document.text").eqNullSafe(F.col("text_key"))
-    matched = packed.join(F.broadcast(chosen) if few else chosen, same)
+    matched = numbered.join(F.broadcast(chosen) if few else chosen, "id")
     left = matched.where("n = 1").select("document")
     if not chosen.where("n > 1").isEmpty():
-        left = left.union(matched.where("n > 1").groupBy("doc_id", "text_key").agg(F.first("document").alias("document")).select("document"))
+        left = left.union(matched.where("n > 1").groupBy("id").agg(F.first("document").alias("document")).select("document"))
     return left.select("document.*")
 
 

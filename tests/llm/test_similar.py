@@ -48,5 +48,12 @@ def test_odd_rows(spark, odd_documents):
     left = drop_similar(odd_documents)
     assert left.columns == odd_documents.columns
     found = sorted((r["doc_id"] or 0, len(r["text"] or "")) for r in left.collect())
-    assert [doc_id for doc_id, _ in found] == [0, 1, 3, 4, 5, 6, 7, 8]
+    assert [doc_id for doc_id, _ in found] == [0, 1, 3, 4, 5, 6, 7, 7, 8]
     assert drop_similar(odd_documents.limit(0)).count() == 0
+
+
+def test_different_texts_of_one_id_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1] + " more"), (None, texts[2]), (None, texts[2] + " more"), (3, texts[0])]
+    left = drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"][0] for r in left) == ["a", "b", "c"]
