@@ -50,8 +50,8 @@ RULES = (
 
 #: Host and path after the first "://".
 LOCATION = r"://([^/?#]*)([^?#]*)"
-#: Host of an absolute link.
-LINKED_HOST = r"""(?i)href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]*)"""
+#: Host of a link that names one, with or without a scheme.
+LINKED_HOST = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]*)"""
 
 
 def _lower(text: Column) -> Column:
@@ -79,7 +79,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def host_links(pages: DataFrame) -> DataFrame:
     """One row per pair of different hosts that a page links: (source, target)."""
-    found = pages.where(F.col("html").contains("://")).select(
+    found = pages.where(F.col("html").contains("//")).select(
         host_of("url").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(LINKED_HOST), F.lit(1))).alias("target")
     )
     linked = found.select("source", _lower(F.col("target")).alias("target"))

@@ -1,4 +1,4 @@
-from ferry.llm.hosts import judge_pages, propagate
+from ferry.llm.hosts import host_links, judge_pages, propagate
 
 PAGES = [
     (1, "http://a.com/x", None, "a.com", "/x", "com/", "allow"),
@@ -24,6 +24,12 @@ def test_rules_and_links_decide(spark):
     assert judge_pages(pages.limit(0)).count() == 0
 
 
+def test_links_need_no_scheme(spark):
+    html = '<a href="//B.org/x"> <a href=//c.org> <a href="/d.org//e"> <a href="https://f.org">'
+    pages = spark.createDataFrame([("http://a.org/", html), ("http://g.org/", "<a href='//b.org'>")], "url string, html string")
+    assert sorted(map(tuple, host_links(pages).collect())) == [("a.org", "b.org"), ("a.org", "c.org"), ("a.org", "f.org"), ("g.org", "b.org")]
+
+
 def test_propagation_matches_plain_sums(spark):
     links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     seeds = {"a": (1.0, 0.0), "c": (0.0, 1.0)}
