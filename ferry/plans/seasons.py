@@ -173,15 +173,24 @@ def match_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dated.select("match_id", "state.*", "valid_from", F.col("previous_valid_from").alias("valid_to"))
 
 
+def appearance_lists(appearances: DataFrame, match_ids: DataFrame) -> DataFrame:
+    """(match_id, appearances) for each of the matches that has any, in ascending order of appearance_id.
+
+    Appearances of unknown matches go first: many may share one unusable id, whose list could outgrow a task.
+    """
+    known = appearances.withColumn("match_id", F.col("of_match")).join(match_ids, "match_id", "left_semi")
+    columns = [c for c in APPEARANCE_FIELDS if c != "match_id"]
+    # The id comes first and is unique, so sorting the structs sorts by it.
+    return known.groupBy("match_id").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("appearances"))
+
+
 def match_sheets_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One JSON document per match with its player appearances, as last delivered, read back."""
     fields = split_fields(dump_lines(spark, tables_dir), DUMP_DELIMITER, APPEARANCE_FIELDS, short="skip", keep=("file", "line_no"))
     fields = fields.withColumn("of_match", F.col("match_id"))
     typed = typed_appearances(fields, keep=("file", "line_no", "of_match")).where("appearance_id is not null")
     latest = keep_latest(typed, ["appearance_id"], ["file", "line_no"])
-    columns = [c for c in APPEARANCE_FIELDS if c != "match_id"]
-    # The id comes first and is unique, so sorting the structs sorts by it.
-    sheets = latest.groupBy(F.col("of_match").alias("match_id")).agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("appearances"))
+    sheets = appearance_lists(latest, parsed_matches(match_lines(spark, tables_dir)).select("match_id").distinct())
     matches = merged_matches(spark, tables_dir).join(sheets, "match_id", "left")
     documents = matches.select(*MATCH_FIELDS, F.coalesce("appearances", F.array().cast(sheets.schema["appearances"].dataType)).alias("appearances"))
     target = Target(out_dir or new_work_dir(spark, "match-sheets"), Format.JSON)

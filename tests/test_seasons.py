@@ -42,6 +42,14 @@ def test_match_sheets_hold_the_last_delivered_appearances(spark, scratch):
     ]
 
 
+def test_no_list_is_made_for_unknown_matches(spark):
+    # Made-up appearances, of which two name no usable match.
+    columns = [f"null AS {c}" for c in seasons.APPEARANCE_FIELDS if c not in ("appearance_id", "match_id")]
+    appearances = spark.createDataFrame([(1, "7"), (2, "\\N"), (3, "\\N"), (4, "7")], "appearance_id long, of_match string")
+    lists = seasons.appearance_lists(appearances.selectExpr("*", *columns), spark.createDataFrame([("7",), ("8",)], "match_id string"))
+    assert [(r["match_id"], [a["appearance_id"] for a in r["appearances"]]) for r in lists.collect()] == [("7", [1, 4])]
+
+
 def test_a_failed_conversion_does_not_stop_the_others(spark, scratch):
     spark.createDataFrame([([1.0],), ([2.0],)], "v array<double>").write.parquet(f"{scratch}/lists")
     lists = Source(f"{scratch}/lists", Format.PARQUET)
