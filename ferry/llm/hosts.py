@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,8 +87,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.where((F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target"))).distinct()
 
 
-def propagate(seeds: DataFrame, links: DataFrame, follow: float = 0.85, rounds: int = 10) -> DataFrame:
-    """Scores (host, trust, distrust) after ``rounds`` steps along the links.
+def propagate(seeds: DataFrame, links: DataFrame, follow: float = 0.85, rounds: int | None = None, tolerance: float = 1e-6) -> DataFrame:
+    """Scores (host, trust, distrust) once steps along the links change none by more than ``tolerance``, or after ``rounds`` steps.
 
     ``seeds`` has (host, trust, distrust), ``links`` (source, target). Each step
     passes ``follow`` of a host's trust on in equal parts to the hosts it links to,
@@ -99,8 +100,8 @@ def propagate(seeds: DataFrame, links: DataFrame, follow: float = 0.85, rounds:
     out_degree = links.groupBy("source").agg(F.count("*").alias("n_out"))
     in_degree = links.groupBy("target").agg(F.count("*").alias("n_in"))
     edges = saved(links.join(out_degree, "source").join(in_degree, "target"))
-    scores = seeds
-    for step in range(1, rounds + 1):
+    scores = before = seeds
+    for step in count(1):
         forward = edges.join(scores.select(F.col("host").alias("source"), "trust"), "source").select(
             F.col("target").alias("host"), (follow * F.col("trust") / F.col("n_out")).alias("trust"), F.lit(0.0).alias("distrust")
         )
@@ -110,9 +111,17 @@ def propagate(seeds: DataFrame, links: DataFrame, follow: float = 0.85, rounds:
         scores = (
             seeds.unionByName(forward).unionByName(backward).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         )
+        if step == rounds:
+            return scores
         if step % 3 == 0:
             scores = saved(scores)
-    return scores
+            # Hosts never leave the table, so each earlier score meets its later one.
+            earlier = before.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
+            change = lambda now, then: F.abs(F.col(now) - F.coalesce(then, F.lit(0.0)))
+            moved = F.max(F.greatest(change("trust", "t"), change("distrust", "d")))
+            if (scores.join(earlier, "host", "left").agg(moved).first()[0] or 0.0) <= tolerance:
+                return scores
+            before = scores
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:

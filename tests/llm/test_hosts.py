@@ -46,3 +46,11 @@ def test_propagation_matches_plain_sums(spark):
         rounds=5,
     )
     assert {r["host"]: (round(r["trust"], 9), round(r["distrust"], 9)) for r in found.collect()} == {h: (round(t, 9), round(d, 9)) for h, (t, d) in scores.items()}
+
+
+def test_propagation_goes_on_until_scores_settle(spark):
+    chain = [(f"h{i}", f"h{i + 1}") for i in range(14)]
+    seeds = spark.createDataFrame([("h0", 1.0, 0.0), ("x", 1.0, 0.0)], "host string, trust double, distrust double")
+    found = {r["host"]: r["trust"] for r in propagate(seeds, spark.createDataFrame([*chain, ("x", "y"), ("y", "x")], "source string, target string")).collect()}
+    assert abs(found["h14"] - 0.85**14) < 1e-5
+    assert abs(found["x"] - 1 / (1 - 0.85**2)) < 1e-5
