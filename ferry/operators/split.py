@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.fields import field_count, split_literal
+from ferry.sources.readers import stored_path
 
 MATCH_DELIMITER = "::"
 MATCH_FIELDS = (
@@ -155,7 +156,7 @@ def first_file_line(spark: SparkSession, path: str) -> str | None:
     files = sorted(spark.read.text(path).inputFiles(), key=lambda f: (unquote(f).rsplit("/", 1)[-1], f))
     for f in files:
         first = (
-            spark.read.text(unquote(f))
+            spark.read.text(stored_path(f))
             .where(F.col("_metadata.file_block_start") == 0)
             .limit(1)
             .collect()

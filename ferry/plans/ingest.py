@@ -28,7 +28,7 @@ from ferry.plans.jobs import read_back
 from ferry.session import list_subdirs, passing_work_dir, path_exists
 from ferry.sinks.writers import write
 from ferry.sources.formats import AVRO_FORMAT, Format, Target
-from ferry.sources.readers import number_lines, save_scan, text_lines_raw
+from ferry.sources.readers import number_lines, save_scan, stored_path, text_lines_raw
 
 
 def short_lines(scan: DataFrame, delimiter: str, width: int, drop_trailing_empty: bool = False) -> DataFrame:
@@ -105,7 +105,7 @@ def ingest_files_resumably(
     cols = names_from(names)
     commits = f"{out_dir}/commits"
     found = spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
-    files = spark.createDataFrame([(_below(path, f), unquote(f)) for f in found], "file STRING, uri STRING")
+    files = spark.createDataFrame([(_below(path, f), stored_path(f)) for f in found], "file STRING, path STRING")
     done = sorted(int(d[6:]) for d in list_subdirs(spark, commits) if path_exists(spark, f"{commits}/{d}/_SUCCESS"))
     if done:
         recorded = spark.read.schema("file STRING").json([f"{commits}/group={n}" for n in done])
@@ -116,7 +116,7 @@ def ingest_files_resumably(
         group, number = pending[start : start + size], done[-1] + 1 if done else 0
         folder = f"group={number}"
         with passing_work_dir(spark, "text-scan") as scanned:
-            scan = save_scan(text_lines_raw(spark.read.text([f["uri"] for f in group])), scanned)
+            scan = save_scan(text_lines_raw(spark.read.text([f["path"] for f in group])), scanned)
             write(split_fields(scan, delimiter, cols, short="skip"), Target(f"{out_dir}/data/{folder}", Format.AVRO, mode="overwrite"))
             write(short_lines(scan, delimiter, len(cols)), Target(f"{out_dir}/rejected/{folder}", Format.PARQUET, mode="overwrite"))
         record = spark.createDataFrame([(f["file"],) for f in group], "file STRING").coalesce(1)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -10,6 +13,14 @@ from ferry.session import new_work_dir
 from ferry.sources.formats import AVRO_FORMAT, Format, Source
 
 
+def stored_path(uri: str) -> str:
+    """The path of a file as Spark lists it, for reading just this file.
+
+    Readers take brackets, braces, ``*``, ``?`` and backslashes as wildcards, so those in a name are escaped.
+    """
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def load(spark: SparkSession, source: Source) -> DataFrame:
     """Read ``source`` in its format, forwarding every option to Spark's reader.
 
@@ -51,11 +62,14 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 def text_lines_raw(df: DataFrame) -> DataFrame:
     """Select what line numbering needs from a text scan (batch or streaming).
 
-    Keeps the line and the identity of the input split it came from.
+    Keeps the line and the identity of the input split it came from. Spark gives a
+    file's name with special characters written as ``%23``; here it is as stored.
     """
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return df.select(
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file"),
+        F.when(name.contains("%"), decoded).otherwise(name).alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
     )

@@ -65,6 +65,25 @@ def _times(folder: str) -> dict[str, int]:
     return {os.path.join(top, f): os.stat(os.path.join(top, f)).st_mtime_ns for top, _, files in os.walk(folder) for f in files}
 
 
+#: Readers would take these names for patterns; some of them match other names of the list.
+PATTERNS = ["[0]", "d1", "d[1]", "d*", "d?", "dx", "{a,b}", "a", "e\\f", "e f", "50%20", "#1+1"]
+
+
+def test_names_with_wildcards_stand_for_themselves(spark, scratch):
+    _write_gz(f"{scratch}/in", {name: [f"{i}\x01{name}", "short"] for i, name in enumerate(PATTERNS)})
+    want = [(str(i), name) for i, name in enumerate(PATTERNS)]
+    rejected = Target(f"{scratch}/rejected", Format.PARQUET)
+    discovered = ingest_text_files(spark, f"{scratch}/in", D, Target(f"{scratch}/avro", Format.AVRO), rejected_target=rejected)
+    assert discovered.columns == ["column_1", "column_2"]
+    assert bag(discovered.collect()) == bag(want)
+    assert sorted(r["file"] for r in spark.read.parquet(rejected.path).collect()) == sorted(f"{name}.gz" for name in PATTERNS)
+    for files_per_commit in (1, 5):
+        out = f"{scratch}/resumable-{files_per_commit}"
+        for _ in range(2):
+            found = ingest_files_resumably(spark, f"{scratch}/in", D, "number name", out, files_per_commit)
+            assert bag(found.collect()) == bag(want)
+
+
 def test_resumable_ingest_takes_new_files_only(spark, scratch):
     lines = lambda i: [D.join([str(i), str(n), "x", "y", "z"]) for n in range(5)] + ["short"]
     run = lambda: ingest_files_resumably(spark, f"{scratch}/in", D, "a b c d e", f"{scratch}/out", files_per_commit=2)
