@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ferry.functions.fields import digits_to_int, repair_utf8, strict_date
+from ferry.functions.fields import digits_to_int, null_marker, repair_utf8, strict_date
+from ferry.operators.asof import states_at
 from ferry.operators.latest import keep_latest
 from ferry.operators.records import APPEARANCE_FIELDS, typed_appearances
 from ferry.operators.sequence import with_previous
@@ -173,6 +174,27 @@ def match_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dated.select("match_id", "state.*", "valid_from", F.col("previous_valid_from").alias("valid_to"))
 
 
+def appearances_as_of(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every appearance line with the match as it was known when the line's file arrived.
+
+    Reports made at that time can be reproduced from it, since later corrections don't show.
+    """
+    log = read_table(spark, tables_dir, "file_deliveries").groupBy("file").agg(F.min("arrived_at").alias("arrived_at"))
+    lines = read_table(spark, tables_dir, "dump_lines").select("line_id", "file", "line")
+    fields = split_fields(lines, DUMP_DELIMITER, APPEARANCE_FIELDS, short="skip", keep=("line_id", "file"))
+    asked = fields.join(log, "file", "left").select(
+        "line_id", *(null_marker(F.col(c)).alias(c) for c in ("appearance_id", "match_id")), "arrived_at"
+    )
+    known = ["home_team", "away_team", "home_goals", "away_goals", "match_date", "valid_from"]
+    versions = match_version_history(spark, tables_dir).select("match_id", *known)
+    # Stored, so that Spark can split the join where many lines ask about one match.
+    target = Target(out_dir or new_work_dir(spark, "matches-as-of"), Format.PARQUET)
+    write(states_at(asked, versions, ["match_id"], "arrived_at", "valid_from"), target)
+    return asked.join(spark.read.parquet(target.path), ["match_id", "arrived_at"], "left").select(
+        "line_id", "appearance_id", "match_id", "arrived_at", *(f"state.{c}" for c in known)
+    )
+
+
 def appearance_lists(appearances: DataFrame, match_ids: DataFrame) -> DataFrame:
     """(match_id, appearances) for each of the matches that has any, in ascending order of appearance_id.
 
@@ -261,3 +283,13 @@ marked AS (
   SELECT *, lag([{_NINE}]) OVER (PARTITION BY match_id ORDER BY valid_from) IS DISTINCT FROM [{_NINE}] AS changed FROM states
 )
 SELECT {_NINE}, valid_from, lead(valid_from) OVER (PARTITION BY match_id ORDER BY valid_from) AS valid_to FROM marked WHERE changed"""
+
+
+APPEARANCES_AS_OF_SQL = f"""
+WITH versions AS ({MATCH_VERSION_HISTORY_SQL}),
+log AS (SELECT file, min(arrived_at) AS arrived_at FROM file_deliveries GROUP BY file),
+lines AS (SELECT line_id, file, string_split(line, chr(1)) AS f FROM dump_lines WHERE len(string_split(line, chr(1))) >= 11)
+SELECT line_id, nullif(f[1], '\\N') AS appearance_id, nullif(f[2], '\\N') AS match_id, arrived_at,
+       home_team, away_team, home_goals, away_goals, match_date, valid_from
+FROM lines LEFT JOIN log USING (file)
+LEFT JOIN versions v ON v.match_id = nullif(f[2], '\\N') AND valid_from <= arrived_at AND (valid_to IS NULL OR valid_to > arrived_at)"""

@@ -28,6 +28,7 @@ CASES = [
     (seasons.head_to_head, seasons.HEAD_TO_HEAD_SQL),
     (seasons.standings_by_matchday, seasons.STANDINGS_BY_MATCHDAY_SQL),
     (seasons.match_version_history, seasons.MATCH_VERSION_HISTORY_SQL),
+    (seasons.appearances_as_of, seasons.APPEARANCES_AS_OF_SQL),
     (tables.missing_episodes, tables.MISSING_EPISODES_SQL),
     (dumps.quarantine_dump_lines, dumps.REJECTED_DUMP_LINES_SQL),
     (dumps.appearances, dumps.APPEARANCES_SQL),
