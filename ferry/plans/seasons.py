@@ -20,6 +20,7 @@ from ferry.operators.asof import states_at
 from ferry.operators.latest import keep_latest
 from ferry.operators.records import APPEARANCE_FIELDS, typed_appearances
 from ferry.operators.sequence import with_previous
+from ferry.operators.spelling import nearest_names
 from ferry.operators.split import DUMP_DELIMITER, MATCH_FIELDS, split_fields
 from ferry.plans.dumps import dump_lines
 from ferry.plans.jobs import read_back
@@ -53,7 +54,7 @@ def canonical_matches(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_work_dir(spark, "canonical-matches")
     merged = merged_matches(spark, tables_dir)
-    register = read_table(spark, tables_dir, "team_register").select("team_id", repair_utf8("name").alias("name"))
+    register = club_register(spark, tables_dir)
     names = merged.select(F.explode(F.array("home_team", "away_team"))).distinct()
     # Stored, so that Spark knows how small the table is when it joins it.
     write(link_clubs(names, register), Target(f"{out_dir}/teams", Format.PARQUET))
@@ -75,6 +76,28 @@ def canonical_matches(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
 
 
+def suggest_clubs(matches: DataFrame, register: DataFrame) -> DataFrame:
+    """Likely clubs for the team names in ``matches`` (home_team, away_team) that no club of the register has.
+
+    One row per name and club at the smallest edit distance, up to 2; names without any have
+    one row with nulls. Names are compared in one form, and ``matches`` counts those with the name on either side.
+    ``register`` holds (team_id, name).
+    """
+    # Equal pairs of names are counted first, so the form of a name isn't made for each match.
+    pairs = matches.groupBy("home_team", "away_team").count()
+    sides = F.array_distinct(F.array(one_form("home_team"), one_form("away_team")))
+    names = pairs.select(F.explode(sides).alias("name"), "count").where("name is not null").groupBy("name").agg(F.sum("count").alias("matches"))
+    clubs = register.select(one_form("name").alias("known"), "team_id", F.col("name").alias("team"))
+    unknown = names.join(clubs.select(F.col("known").alias("name")), "name", "left_anti")
+    near = nearest_names(unknown.select("name"), clubs.select("known")).join(clubs, "known")
+    return unknown.join(near, "name", "left").select("name", "matches", "team_id", "team", "distance")
+
+
+def club_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(team_id, name) of all clubs, names as text."""
+    return read_table(spark, tables_dir, "team_register").select("team_id", repair_utf8("name").alias("name"))
+
+
 def club_results(matches: DataFrame) -> DataFrame:
     """Two rows per match that counts, one for each club: team_id, team, opponent_id, opponent, goals_for, goals_against.
 

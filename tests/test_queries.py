@@ -35,6 +35,8 @@ CASES = [
     (dumps.dump_widths, dumps.DUMP_WIDTHS_SQL),
     (dumps.player_season_totals, dumps.PLAYER_SEASON_TOTALS_SQL),
     (dumps.top_scorers, dumps.TOP_SCORERS_SQL),
+    (dumps.frequent_dump_values, dumps.FREQUENT_DUMP_VALUES_SQL),
+    (dumps.narrowest_column_types, dumps.NARROWEST_COLUMN_TYPES_SQL),
     (dumps.appearances_without_match, dumps.APPEARANCES_WITHOUT_MATCH_SQL),
     (tables.users_to_format, tables.ALL_USERS_SQL),
     (tables.users_as_avro_records, tables.USERS_WITH_AGE_SQL),
