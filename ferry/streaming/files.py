@@ -38,17 +38,17 @@ Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
-def _reader(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
+def stream_reader(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader if max_files_per_trigger is None else reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
 
-def _writer(df: DataFrame, checkpoint_dir: str, trigger: Trigger, name: str | None):
+def stream_writer(df: DataFrame, checkpoint_dir: str, trigger: Trigger, name: str | None):
     writer = df.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**dict(trigger))
     return writer.queryName(name) if name else writer
 
 
-def _owned_table(spark: SparkSession, table: KeyedTable, checkpoint_dir: str) -> KeyedTable:
+def owned_table(spark: SparkSession, table: KeyedTable, checkpoint_dir: str) -> KeyedTable:
     """``table``, if this checkpoint may write it.
 
     Keyed-table versions are numbered by micro-batch, so a table written by
@@ -72,7 +72,7 @@ def _owned_outputs(spark: SparkSession, checkpoint_dir: str, *out_dirs: str) ->
             raise ValueError(f"{out_dir} holds batches written under another checkpoint; resume with it or use a new folder")
 
 
-def _apply(spark: SparkSession, table: KeyedTable, rows: DataFrame, batch_id: int, compact_share: float) -> None:
+def apply_changes(spark: SparkSession, table: KeyedTable, rows: DataFrame, batch_id: int, compact_share: float) -> None:
     """Write micro-batch ``batch_id`` as a change batch; fold changes into a new base once they reach that share of it."""
     table.append(spark, rows, batch_id)
     if table.changed_share(spark) >= compact_share:
@@ -109,8 +109,8 @@ def start_split_files(
             rejected = short_lines(scan, delimiter, len(cols))
             write(rejected, Target(f"{rejected_dir}/{folder}", Format.PARQUET, mode="overwrite"))
 
-    raw = text_lines_raw(_reader(spark, max_files_per_trigger).text(watch_dir))
-    return _writer(raw, checkpoint_dir, trigger, name).foreachBatch(handle).start()
+    raw = text_lines_raw(stream_reader(spark, max_files_per_trigger).text(watch_dir))
+    return stream_writer(raw, checkpoint_dir, trigger, name).foreachBatch(handle).start()
 
 
 def start_home_matches(
@@ -124,10 +124,10 @@ def start_home_matches(
     name: str | None = None,
 ) -> StreamingQuery:
     """Append the arriving matches whose home team is exactly ``team`` to a Parquet table."""
-    lines = _reader(spark, max_files_per_trigger).text(watch_dir)
+    lines = stream_reader(spark, max_files_per_trigger).text(watch_dir)
     parsed = split_fields(lines, MATCH_DELIMITER, MATCH_FIELDS, short="skip", line_col="value")
     selected = parsed.where(F.col("home_team") == F.lit(team))
-    return _writer(selected, checkpoint_dir, trigger, name).format("parquet").outputMode("append").start(out_dir)
+    return stream_writer(selected, checkpoint_dir, trigger, name).format("parquet").outputMode("append").start(out_dir)
 
 
 def start_home_team_counts(
@@ -144,7 +144,7 @@ def start_home_team_counts(
     After each micro-batch the whole count table is published as the snapshot
     ``<out_dir>/batch_id=<n>``; ``read_latest_snapshot`` returns the newest.
     """
-    lines = _reader(spark, max_files_per_trigger).text(watch_dir)
+    lines = stream_reader(spark, max_files_per_trigger).text(watch_dir)
     parsed = split_fields(lines, MATCH_DELIMITER, MATCH_FIELDS, short="skip", line_col="value")
     counts = parsed.groupBy("home_team").agg(F.count(F.lit(1)).alias("n_lines"))
     _owned_outputs(spark, checkpoint_dir, out_dir)
@@ -152,7 +152,7 @@ def start_home_team_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         write(batch, Target(f"{out_dir}/batch_id={batch_id}", Format.PARQUET, mode="overwrite"))
 
-    return _writer(counts, checkpoint_dir, trigger, name).outputMode("complete").foreachBatch(publish).start()
+    return stream_writer(counts, checkpoint_dir, trigger, name).outputMode("complete").foreachBatch(publish).start()
 
 
 def start_daily_intake(
@@ -175,7 +175,7 @@ def start_daily_intake(
     log = deliveries.groupBy("file").agg(F.min(F.struct("arrived_at", "due_at")).alias("log"))
     received = None
     for feed, (watch_dir, delimiter, width) in feeds.items():
-        lines = text_lines_raw(_reader(spark, max_files_per_trigger).text(watch_dir))
+        lines = text_lines_raw(stream_reader(spark, max_files_per_trigger).text(watch_dir))
         short = with_field_count(lines, delimiter).select("file", F.lit(feed).alias("feed"), (F.col("n_fields") < width).alias("short"))
         received = short if received is None else received.union(short)
     arrived = F.col("log.arrived_at")
@@ -192,7 +192,7 @@ def start_daily_intake(
     def publish(batch: DataFrame, batch_id: int) -> None:
         write(batch, Target(f"{out_dir}/batch_id={batch_id}", Format.PARQUET, mode="overwrite"))
 
-    return _writer(totals, checkpoint_dir, trigger, name).outputMode("complete").foreachBatch(publish).start()
+    return stream_writer(totals, checkpoint_dir, trigger, name).outputMode("complete").foreachBatch(publish).start()
 
 
 def start_keyed_upsert_lines(
@@ -212,16 +212,16 @@ def start_keyed_upsert_lines(
     written as a change batch of the ``KeyedTable`` (cost: its own rows); once the
     changes reach ``compact_share`` of the base, they are folded into a new one.
     """
-    table = _owned_table(spark, KeyedTable(table_dir, ["match_id"], ["file", "line_no"]), checkpoint_dir)
+    table = owned_table(spark, KeyedTable(table_dir, ["match_id"], ["file", "line_no"]), checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with passing_work_dir(spark, "batch-scan") as scanned:
             lines = number_lines(save_scan(batch, scanned))
             parsed = split_fields(lines, MATCH_DELIMITER, MATCH_FIELDS, short="skip", keep=("file", "line_no"))
-            _apply(spark, table, parsed, batch_id, compact_share)
+            apply_changes(spark, table, parsed, batch_id, compact_share)
 
-    raw = text_lines_raw(_reader(spark, max_files_per_trigger).text(watch_dir))
-    return _writer(raw, checkpoint_dir, trigger, name).foreachBatch(handle).start()
+    raw = text_lines_raw(stream_reader(spark, max_files_per_trigger).text(watch_dir))
+    return stream_writer(raw, checkpoint_dir, trigger, name).foreachBatch(handle).start()
 
 
 def start_avro_to_parquet(
@@ -235,8 +235,8 @@ def start_avro_to_parquet(
     name: str | None = None,
 ) -> StreamingQuery:
     """Convert each arriving Avro file to Parquet through the exactly-once file sink."""
-    stream = _reader(spark, max_files_per_trigger).format(AVRO_FORMAT).schema(schema).load(watch_dir)
-    return _writer(stream, checkpoint_dir, trigger, name).format("parquet").outputMode("append").start(out_dir)
+    stream = stream_reader(spark, max_files_per_trigger).format(AVRO_FORMAT).schema(schema).load(watch_dir)
+    return stream_writer(stream, checkpoint_dir, trigger, name).format("parquet").outputMode("append").start(out_dir)
 
 
 def start_keyed_upsert_records(
@@ -257,13 +257,13 @@ def start_keyed_upsert_records(
     Micro-batches are written as change batches and folded into a new base once
     they reach ``compact_share`` of it (see ``KeyedTable``).
     """
-    table = _owned_table(spark, KeyedTable(table_dir, key, order), checkpoint_dir)
+    table = owned_table(spark, KeyedTable(table_dir, key, order), checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _apply(spark, table, batch, batch_id, compact_share)
+        apply_changes(spark, table, batch, batch_id, compact_share)
 
-    stream = _reader(spark, max_files_per_trigger).format(AVRO_FORMAT).schema(schema).load(watch_dir)
-    return _writer(stream, checkpoint_dir, trigger, name).foreachBatch(handle).start()
+    stream = stream_reader(spark, max_files_per_trigger).format(AVRO_FORMAT).schema(schema).load(watch_dir)
+    return stream_writer(stream, checkpoint_dir, trigger, name).foreachBatch(handle).start()
 
 
 def read_batches(spark: SparkSession, out_dir: str, columns: Sequence[str], schema: str, fmt: Format = Format.PARQUET) -> DataFrame:
