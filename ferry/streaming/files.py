@@ -63,7 +63,7 @@ def owned_table(spark: SparkSession, table: KeyedTable, checkpoint_dir: str) ->
     return table
 
 
-def _owned_outputs(spark: SparkSession, checkpoint_dir: str, *out_dirs: str) -> None:
+def owned_outputs(spark: SparkSession, checkpoint_dir: str, *out_dirs: str) -> None:
     """Refuse ``batch_id=<n>`` outputs that another checkpoint wrote (a new one would overwrite them)."""
     if path_exists(spark, f"{checkpoint_dir}/offsets/0"):
         return
@@ -98,7 +98,7 @@ def start_split_files(
     fields go to ``rejected_dir`` with their file, line number and field count.
     """
     cols = names_from(names)
-    _owned_outputs(spark, checkpoint_dir, out_dir, rejected_dir)
+    owned_outputs(spark, checkpoint_dir, out_dir, rejected_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"batch_id={batch_id}"
@@ -147,7 +147,7 @@ def start_home_team_counts(
     lines = stream_reader(spark, max_files_per_trigger).text(watch_dir)
     parsed = split_fields(lines, MATCH_DELIMITER, MATCH_FIELDS, short="skip", line_col="value")
     counts = parsed.groupBy("home_team").agg(F.count(F.lit(1)).alias("n_lines"))
-    _owned_outputs(spark, checkpoint_dir, out_dir)
+    owned_outputs(spark, checkpoint_dir, out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write(batch, Target(f"{out_dir}/batch_id={batch_id}", Format.PARQUET, mode="overwrite"))
@@ -187,7 +187,7 @@ def start_daily_intake(
         count(arrived > F.col("log.due_at")).alias("overdue"),
         F.max(arrived).alias("last_arrival"),
     )
-    _owned_outputs(spark, checkpoint_dir, out_dir)
+    owned_outputs(spark, checkpoint_dir, out_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write(batch, Target(f"{out_dir}/batch_id={batch_id}", Format.PARQUET, mode="overwrite"))
