@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.sinks.writers import write
+from ferry.sources.evolved import load_evolved
 from ferry.sources.formats import Format, Source, Target
 from ferry.sources.readers import load
 
@@ -33,6 +34,13 @@ def convert(spark: SparkSession, source: Source, target: Target) -> DataFrame:
     return read_back(spark, target, df)
 
 
+def convert_evolved(spark: SparkSession, path: str, target: Target, fmt: Format = Format.AVRO) -> DataFrame:
+    """Copy a folder of files with different schema versions to one table, see ``load_evolved``; returns it read back."""
+    df = load_evolved(spark, path, fmt)
+    write(df, target)
+    return read_back(spark, target, df)
+
+
 def read_back(spark: SparkSession, target: Target, written: DataFrame | None = None) -> DataFrame:
     """Read a written target in its own format.
 

@@ -37,6 +37,7 @@ CASES = [
     (dumps.top_scorers, dumps.TOP_SCORERS_SQL),
     (dumps.frequent_dump_values, dumps.FREQUENT_DUMP_VALUES_SQL),
     (dumps.narrowest_column_types, dumps.NARROWEST_COLUMN_TYPES_SQL),
+    (dumps.sorted_appearance_files, dumps.SORTED_APPEARANCE_FILES_SQL),
     (dumps.appearances_without_match, dumps.APPEARANCES_WITHOUT_MATCH_SQL),
     (tables.users_to_format, tables.ALL_USERS_SQL),
     (tables.users_as_avro_records, tables.USERS_WITH_AGE_SQL),
