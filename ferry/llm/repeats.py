@@ -205,15 +205,16 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, sorted_together: int
     ``texts`` has (text_key, text), where equal texts have equal keys.
     """
     # Equal texts have equal rows, so a large group of copies goes on as one text with a count.
-    anchored = _anchored(texts, length).groupBy("anchor", "stretch", "text_key", "start", "windows", "offset")
+    found = _anchored(texts, length).groupBy("anchor", "stretch", "text_key", "start", "windows", "offset")
     # Saved first: Spark splits the large partitions of a join only if no aggregate shares its stage.
-    anchored = saved(anchored.agg(F.count("*").alias("copies")))
+    everywhere = anchored = saved(found.agg(F.count("*").alias("copies")))
     again = saved(anchored.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"))
     anchored = saved(anchored.join(again, "anchor", "left_semi"))
     place = F.struct("text_key", "start", "windows", "offset")
     different = saved(anchored.groupBy("anchor", "stretch").agg(F.sum("copies").alias("n"), F.min(place).alias("at")))
     repeated = saved(different.where("n > 1").select("anchor", "stretch"))
-    whole = anchored.join(repeated, ["anchor", "stretch"], "left_semi")
+    # From the first table, whose files hold a common stretch in equal shares; after a join, one file holds all of it, which Spark can't split.
+    whole = everywhere.join(repeated, ["anchor", "stretch"], "left_semi")
 
     shared = saved(different.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1"))
     edges = saved(different.join(shared, "anchor").select("anchor", "stretch", "n", "pieces", "at.*"))
