@@ -7,7 +7,7 @@ verdict of their host, which comes from links:
 * Trust starts at hosts whose pages a rule allows and follows links forward
   (personalised PageRank).
 * Distrust starts at hosts whose pages a rule blocks and follows links
-  backward: who links to a blocked host is suspect.
+  backward: a host is suspect by the share of its links that lead to such hosts.
 
 A host's seed is the share of its pages that rules allow or block. A host is
 blocked where distrust exceeds trust by more than a threshold; the default of
@@ -87,34 +87,31 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.where((F.col("source") != "") & (F.col("target") != "") & (F.col("source") != F.col("target"))).distinct()
 
 
-def propagate(seeds: DataFrame, links: DataFrame, follow: float = 0.85, rounds: int | None = None, tolerance: float = 1e-6) -> DataFrame:
+def propagate(seeds: DataFrame, links: DataFrame, follow: float = 0.85, rounds: int | None = None, tolerance: float = 1e-4) -> DataFrame:
     """Scores (host, trust, distrust) once steps along the links change none by more than ``tolerance``, or after ``rounds`` steps.
 
-    ``seeds`` has (host, trust, distrust), ``links`` (source, target). Each step
-    passes ``follow`` of a host's trust on in equal parts to the hosts it links to,
-    and of its distrust to those that link to it, and adds the seeds. Scores are
-    scaled so that a host without links keeps its seed.
+    ``seeds`` has (host, trust, distrust), ``links`` (source, target). In each step a host gets
+    its seed and ``follow`` times what comes along the links: of trust, an equal part from
+    each host that links to it; of distrust, the average of those that it links to. So one bad link among many
+    good ones costs little. A host without links keeps its seed.
+
+    Scores are saved before they meet the links: Spark can then split the links of a host that has very many.
     """
     if links.isEmpty():
         return seeds
-    out_degree = links.groupBy("source").agg(F.count("*").alias("n_out"))
-    in_degree = links.groupBy("target").agg(F.count("*").alias("n_in"))
-    edges = saved(links.join(out_degree, "source").join(in_degree, "target"))
+    edges = saved(links.join(saved(links.groupBy("source").agg(F.count("*").alias("n_out"))), "source"))
+    part = lambda score: follow * F.col(score) / F.col("n_out")
     scores = before = seeds
     for step in count(1):
-        forward = edges.join(scores.select(F.col("host").alias("source"), "trust"), "source").select(
-            F.col("target").alias("host"), (follow * F.col("trust") / F.col("n_out")).alias("trust"), F.lit(0.0).alias("distrust")
-        )
-        backward = edges.join(scores.select(F.col("host").alias("target"), "distrust"), "target").select(
-            F.col("source").alias("host"), F.lit(0.0).alias("trust"), (follow * F.col("distrust") / F.col("n_in")).alias("distrust")
-        )
-        scores = (
-            seeds.unionByName(forward).unionByName(backward).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        forward = edges.join(scores.withColumnRenamed("host", "source"), "source")
+        backward = edges.join(scores.withColumnRenamed("host", "target"), "target")
+        passed = forward.select(F.col("target").alias("host"), part("trust").alias("trust"), F.lit(0.0).alias("distrust")).unionByName(
+            backward.select(F.col("source").alias("host"), F.lit(0.0).alias("trust"), part("distrust").alias("distrust"))
         )
+        scores = saved(seeds.unionByName(passed).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
         if step == rounds:
             return scores
-        if step % 3 == 0:
-            scores = saved(scores)
+        if step % 4 == 0:
             # Hosts never leave the table, so each earlier score meets its later one.
             earlier = before.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
             change = lambda now, then: F.abs(F.col(now) - F.coalesce(then, F.lit(0.0)))
