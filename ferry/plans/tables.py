@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType
 
 from ferry.functions.fields import repair_utf8
 from ferry.operators.compare import multiset_diff
+from ferry.operators.latest import keep_latest
 from ferry.operators.records import USER_RECORD, avro_schema, conform, split_by_required
 from ferry.operators.sequence import with_previous
 from ferry.plans.jobs import convert, preview, read_back
@@ -88,9 +89,12 @@ def latest_episodes(spark: SparkSession, tables_dir: str, table_dir: str | None
 def missing_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps in the episode numbers of each show's seasons, as unbroken runs that were never delivered.
 
-    Numbers are made distinct first, so the window per season holds one row per number.
+    Only the columns that the numbers need are merged. Numbers are made distinct first, so the window per
+    season holds one row per number.
     """
-    numbers = latest_episodes(spark, tables_dir).where("episode_no >= 1").select("series", "season_no", "episode_no").distinct()
+    versions = read_table(spark, tables_dir, "episodes").select("episode_id", "updated_at", "series", "season_no", "episode_no")
+    latest = keep_latest(versions, ["episode_id"], ["updated_at"])
+    numbers = latest.where("episode_no >= 1").select("series", "season_no", "episode_no").distinct()
     before = F.lag("episode_no", 1, 0).over(Window.partitionBy("series", "season_no").orderBy("episode_no"))
     return numbers.withColumn("before", before).where("episode_no > before + 1").select(
         "series", "season_no", (F.col("before") + 1).alias("first_missing"), (F.col("episode_no") - 1).alias("last_missing")
