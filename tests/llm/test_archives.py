@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import random
 
 from ferry.llm.archives import parse_arc, parse_archives, read_warc, write_warc
 
@@ -49,3 +50,22 @@ def test_round_trip_with_revisits(spark, scratch):
     assert {r["record_type"] for r in read_warc(spark, f"{scratch}/long").collect()} == {"response"}
     write_warc(records.limit(0), f"{scratch}/none")
     assert read_warc(spark, f"{scratch}/none").count() == 0
+
+
+def test_revisits_match_comparing_all_payloads(spark, scratch):
+    # Made-up pages: half of them share one payload, some are very long, and one column's name is also used inside.
+    rng = random.Random(6)
+    bodies = [b"common", *(bytes([65 + i]) * size for i, size in enumerate((0, 1, 5000, 3_000_000)))]
+    pages = {key: bodies[0] if rng.random() < 0.5 else rng.choice(bodies) for key in rng.sample(range(-50, 1000), 300)}
+    header = "http://a/ 1.2.3.4 19980102030405 text/html"
+    rows = [(key, arc(ONE, (header, b"HTTP/1.0 200 OK\r\n\r\n" + body)), "extra") for key, body in pages.items()]
+    write_warc(parse_archives(spark.createDataFrame(rows, "key long, content binary, first string").repartition(20)), f"{scratch}/many")
+    read = read_warc(spark, f"{scratch}/many").selectExpr("*", "sha1(payload) as sha").drop("payload").collect()
+    smallest = {body: min(key for key, other in pages.items() if other == body) for body in bodies}
+    assert len(read) == len(pages)
+    for r in read:
+        body = pages[r["key"]]
+        first = smallest[body]
+        kept = r["key"] == first
+        assert (r["record_type"], r["refers_to"]) == (("response", None) if kept else ("revisit", first))
+        assert r["payload_bytes"] == len(body) and r["sha"] == (hashlib.sha1(body).hexdigest() if kept else None)
