@@ -12,9 +12,14 @@ The number of tables follows from the share of pairs exactly at the threshold th
 be missed (0.5% by default; from 0.92 on, under one in ten thousand for a threshold of
 0.9). Cells get finer with the number of vectors, so that unrelated vectors rarely meet.
 
-Thousands of near copies would give millions of pairs. They are counted without listing
-them. Vectors within half the threshold's angle of one vector are all linked with each
-other, so they form a ball of known size. Only pairs of different balls are listed.
+Thousands of near copies would give millions of pairs, which are never listed:
+
+1. Equal vectors count as one, with a weight.
+2. Each vector is first compared only with the smallest id in its cells. The links found
+   join most of a group.
+3. Pairs are then listed only where parts that are still separate share a cell.
+4. Links never leave a group. So they are counted inside each group by matrix products,
+   block against block, which also finds those links whose vectors never collided.
 
 Odd rows: vectors that are null, zero, or hold null or non-finite numbers, or whose
 length isn't the most common one, link with nothing; rows that share an id count as one
@@ -41,6 +46,8 @@ CELL = 4.5
 WINDOW = 3.0
 #: Collisions after which a pair is verified.
 NEEDED = 2
+#: Vectors per block when links are counted inside groups.
+BLOCK = 4096
 
 
 def _cell_chance(width: float) -> float:
@@ -121,44 +128,81 @@ def _projected(vectors: DataFrame, tables: Tables) -> DataFrame:
     return vectors.mapInArrow(work, "id long, keys array<long>, places array<float>")
 
 
+def _counted(members: DataFrame, threshold: float) -> DataFrame:
+    """(id, near): weight of all vectors linked with each, itself included, for the members (id, v, n, component_id) of groups.
+
+    A large group is cut into blocks, and every two of them meet in a task of their own. Small
+    groups share blocks. Only sums leave a task.
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        v = np.stack(rows["v"].to_numpy()).astype(float)
+        v /= np.abs(v).max(axis=1, keepdims=True)
+        v /= np.linalg.norm(v, axis=1, keepdims=True)
+        n, group, block = (rows[name].to_numpy() for name in ("n", "component_id", "block"))
+        one, other = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        crossed = rows["low"][0].as_py() != rows["high"][0].as_py()
+        near = np.zeros(len(v), np.int64)
+        if not crossed or block.min() != block.max():
+            for part in np.array_split(one, len(one) // 512 + 1):
+                linked = (v[part] @ v[other].T >= threshold) & (group[part][:, None] == group[other])
+                near[part] += linked @ n[other]
+                if crossed:
+                    near[other] += n[part] @ linked
+        return pa.table([rows["id"], pa.array(near)], ["id", "near"])
+
+    sizes = saved(members.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("size")))
+    shares = math.ceil((sizes.where("blocks = 1").agg(F.sum("size")).first()[0] or 1) / BLOCK)
+    alone = F.col("blocks") > 1
+    share = F.pmod(F.xxhash64("component_id"), F.lit(shares))
+    dealt = members.join(sizes.drop("size"), "component_id").select(
+        *("id", "v", "n", "component_id"),
+        alone.alias("alone"),
+        F.when(alone, F.col("component_id")).otherwise(share).alias("share"),
+        F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("met"),
+    )
+    dealt = dealt.withColumn("low", F.least("block", "met")).withColumn("high", F.greatest("block", "met")).drop("met")
+    met = dealt.groupBy("alone", "share", "low", "high").applyInArrow(count, "id long, near long")
+    return met.groupBy("id").agg(F.sum("near").alias("near"))
+
+
 def linked_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """(id, n_links, component_id) for every vector (id, v) that is linked with another."""
     valid = valid_vectors(vectors)
     common = valid.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    n, dimensions = (common["count"], common["d"]) if common else (0, 1)
+    dimensions = common["d"] if common else 1
     valid = saved(valid.where(F.size("v") == dimensions))
-    projected = saved(_projected(valid, Tables.calibrated(n, dimensions, threshold)))
-
-    # Balls: each vector joins the smallest id among those it meets within half the threshold's angle.
-    members = projected.select("id", F.explode("keys").alias("key"))
-    centres = members.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").select("key", "b")
-    met = members.join(centres, "key").where("id != b").groupBy(F.col("id").alias("a"), "b").count().where(F.col("count") >= NEEDED)
-    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
-    balls = saved(cosines(met.select("a", "b"), valid).where(F.col("cosine") >= half_angle).groupBy("a").agg(F.min("b").alias("ball")))
-
-    # Collisions between members of different balls.
-    placed = projected.join(balls.withColumnRenamed("a", "id"), "id", "left").select(
-        "id", F.coalesce("ball", "id").alias("ball"), F.explode(F.arrays_zip("keys", "places")).alias("in")
-    )
-    placed = placed.select("id", "ball", "in.keys", "in.places").toDF("id", "ball", "key", "place")
-    shared = placed.groupBy("key").agg(F.min("ball").alias("low"), F.max("ball").alias("high")).where("low < high").select("key")
-    placed = saved(placed.join(shared, "key"))
-    present = placed.select("key", "ball").distinct()
-    meeting = present.toDF("key", "ball").join(present.toDF("key", "other"), "key").where("ball < other")
-    collisions = meeting.join(placed.toDF("key", "a", "ball", "place_a"), ["key", "ball"]).join(
-        placed.toDF("key", "b", "other", "place_b"), ["key", "other"]
-    )
-    counted = collisions.where(F.abs(F.col("place_a") - F.col("place_b")) <= 1).groupBy("a", "b").count()
-    across = saved(cosines(counted.where(F.col("count") >= NEEDED).select("a", "b"), valid).where(F.col("cosine") >= threshold))
-
-    # A ball of which the centre itself is a member has one more member than vectors that joined it.
-    everyone = projected.select("id").join(balls.withColumnRenamed("a", "id"), "id", "left").select("id", F.coalesce("ball", "id").alias("ball"))
-    sizes = everyone.groupBy("ball").agg((F.count("*") - 1).alias("inside"))
-    outside = across.select("a").union(across.select("b")).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("outside"))
-    links = everyone.join(sizes, "ball").join(outside, "id", "left")
-    links = links.select("id", (F.col("inside") + F.coalesce("outside", F.lit(0))).alias("n_links")).where("n_links > 0")
-    groups = components(across.select("a", "b").union(balls.select("a", "ball")))
-    return links.join(groups, "id")
+    distinct = saved(valid.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("n")))
+    projected = saved(_projected(distinct.select("id", "v"), Tables.calibrated(distinct.count(), dimensions, threshold)))
+    placed = projected.select("id", F.explode(F.arrays_zip("keys", "places")).alias("in")).select("id", "in.keys", "in.places").toDF("id", "key", "place")
+
+    def links(collisions: DataFrame) -> DataFrame:
+        """The pairs (a, b) that collide often enough and are close."""
+        often = collisions.where(F.abs(F.col("place_a") - F.col("place_b")) <= 1).groupBy("a", "b").count().where(F.col("count") >= NEEDED)
+        return cosines(often.select("a", "b"), distinct.select("id", "v")).where(F.col("cosine") >= threshold).select("a", "b")
+
+    # Saved first: Spark splits the large partitions of a join only if no aggregate shares its stage.
+    centres = placed.groupBy("key").agg(F.min(F.struct("id", "place")).alias("centre"), F.max("id").alias("last")).where("centre.id < last")
+    centres = saved(centres.select("key", F.col("centre.id").alias("b"), F.col("centre.place").alias("place_b")))
+    with_centre = placed.toDF("a", "key", "place_a").join(centres, "key").where("a != b")
+    parts = saved(components(links(with_centre)))
+
+    # Collisions between members of parts that are still separate.
+    placed = placed.join(parts, "id", "left").withColumn("part", F.coalesce("component_id", "id")).drop("component_id")
+    several = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    placed = saved(placed.join(saved(several), "key"))
+    one, other = (placed.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "part", "place"))) for side in "ab")
+    across = one.join(other, "key").where("part_a < part_b").withColumnsRenamed({"id_a": "a", "id_b": "b"})
+    groups = saved(components(links(across).union(parts.select("id", "component_id"))))
+
+    near = _counted(distinct.join(groups, "id"), threshold)
+    found = distinct.join(groups, "id", "left").join(near, "id", "left").where("near is not null or n > 1")
+    found = found.select("v", "n", (F.coalesce("near", "n") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"), F.col("id").alias("first"))
+    # Copies of a vector share its numbers; only they need to be looked up by these.
+    found = saved(found)
+    copies = valid.join(found.where("n > 1").drop("n", "first"), "v").select("id", "n_links", "component_id")
+    return found.where("n = 1").select(F.col("first").alias("id"), "n_links", "component_id").union(copies)
 
 
 def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

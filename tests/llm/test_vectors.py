@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from ferry.llm import projections
 from ferry.llm.neighbours import nearest
 from ferry.llm.projections import linked_vectors
 
@@ -28,6 +29,22 @@ def test_groups_match_all_cosines(spark):
     assert linked_vectors(table(spark, x).limit(0)).count() == 0
 
 
+def test_links_of_a_large_group_are_counted_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(projections, "BLOCK", 100)
+    rng = np.random.default_rng(3)
+    # Pairs of the large group lie around a cosine of 0.93. Some vectors have exact copies.
+    centre = rng.standard_normal(32)
+    x = np.concatenate([centre / np.linalg.norm(centre) + 0.0485 * rng.standard_normal((900, 32)), rng.standard_normal((300, 32))])
+    x[1000:1100], x[1100:1150] = x[1100:1200], x[7]
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    found = {r["id"]: (r["n_links"], r["component_id"]) for r in linked_vectors(table(spark, x)).collect()}
+    assert links[:900].mean() > 700
+    assert sum(n for n, _ in found.values()) >= 0.99 * links.sum()
+    assert all(found.get(i, (0, i))[0] <= links[i] for i in range(len(x)))
+    assert found[1100] == (links[7], 0) and found[1160] == (1, 1060)
+
+
 def test_nearest_match_all_products(spark):
     x = np.random.default_rng(1).standard_normal((700, 32)) * np.linspace(0.5, 2, 700)[:, None]
     x[50] = x[51]  # a tie
