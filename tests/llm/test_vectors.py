@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from ferry.llm import projections
+from ferry.llm import neighbours, projections
 from ferry.llm.neighbours import nearest
 from ferry.llm.projections import linked_vectors
 
@@ -60,3 +60,21 @@ def test_nearest_match_all_products(spark):
     assert hits >= 0.98 * 10 * len(got)
     assert nearest(table(spark, x[:4]), F.col("id") == 0, 10).count() == 3
     assert nearest(table(spark, x).limit(0), F.col("id") == 0).count() == 0
+
+
+def test_clustered_vectors_take_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 60)
+    searched = []
+    needed = neighbours.cells_needed
+    monkeypatch.setattr(neighbours, "cells_needed", lambda *given: searched.append(needed(*given)) or searched[-1])
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.standard_normal((30, 32)), 40, 0) + 0.3 * rng.standard_normal((1200, 32))
+    x[3] = 0.001 * x[3]
+    found = nearest(table(spark, x), F.col("id") % 10 == 3, 10).collect()
+    hits = 0
+    for q in range(3, 1200, 10):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits += len({r["id"] for r in found if r["query_id"] == q} & set(np.argsort(-scores)[:10].tolist()))
+    assert len(found) == 1200 and hits >= 0.95 * 1200
+    assert searched[0] <= 8  # of 20
