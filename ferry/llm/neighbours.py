@@ -44,8 +44,9 @@ BITS = 4
 #: Vectors per block of the index, and queries per block.
 INDEX_BLOCK = 8192
 QUERY_BLOCK = 1024
-#: Vectors per cell, on average, up to this many cells.
-CELL_SIZE = 2048
+#: Vectors per cell, on average, up to this many cells. Every cell that a query searches returns a list, so cells smaller
+#: than a block would cost more than they save.
+CELL_SIZE = INDEX_BLOCK
 MOST_CELLS = 1024
 #: Vectors that the centres of the cells are fitted on.
 SAMPLE = 16_384
