@@ -78,3 +78,15 @@ def test_clustered_vectors_take_few_cells(spark, monkeypatch):
         hits += len({r["id"] for r in found if r["query_id"] == q} & set(np.argsort(-scores)[:10].tolist()))
     assert len(found) == 1200 and hits >= 0.95 * 1200
     assert searched[0] <= 8  # of 20
+
+
+def test_whole_tables_with_clashing_columns(spark, scratch):
+    # Extra columns have names that the operators use themselves.
+    rng = np.random.default_rng(9)
+    x = np.repeat(rng.standard_normal((10, 16)), 3, 0) + 0.01 * rng.standard_normal((30, 16))
+    rows = [(i, v.tolist(), "extra", "extra", "extra", "extra") for i, v in enumerate(x)] + [(30, None, *["extra"] * 4)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, id string, v string, cell string, key string").write.parquet(f"{scratch}/embeddings.parquet")
+    groups = sorted(projections.vector_groups(spark, scratch).collect())
+    assert [tuple(r) for r in groups] == [(i, 2, i - i % 3, i % 3 == 0) for i in range(30)] + [(30, 0, 30, True)]
+    found = neighbours.nearest_vectors(spark, scratch).collect()
+    assert {r["vec_id"] for r in found if r["query_id"] == 0 and r["rank"] <= 2} == {1, 2} and len(found) == 40
