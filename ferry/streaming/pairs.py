@@ -14,7 +14,7 @@ from ferry.operators.split import DUMP_DELIMITER, MATCH_DELIMITER, MATCH_FIELDS,
 from ferry.session import passing_work_dir, path_exists
 from ferry.sinks.writers import write
 from ferry.sources.formats import Format, Target
-from ferry.sources.readers import number_lines, save_scan, text_lines_raw
+from ferry.sources.readers import save_scan, text_lines_raw
 from ferry.streaming.files import AVAILABLE_NOW, Trigger, owned_outputs, stream_reader, stream_writer
 
 MATCHES = "match_id STRING, arrived_at TIMESTAMP, home_team STRING, away_team STRING"
@@ -23,10 +23,13 @@ PAIRS = (
     "appearance_id BIGINT, match_id STRING, team STRING, player_name STRING, home_team STRING, away_team STRING, paired_at TIMESTAMP"
 )
 
+#: Orders the lines of a saved scan as their numbers would, which only a join could tell.
+PLACE = ("file", "_block", "_pos")
+
 
 def first_arrivals(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The row of each ``key`` that arrived first, in order of arrived_at, file and line_no."""
-    first = F.min(F.struct("arrived_at", "file", "line_no", *columns)).alias("first")
+    """The row of each ``key`` that arrived first, in order of arrived_at, file and place in the file."""
+    first = F.min(F.struct("arrived_at", *PLACE, *columns)).alias("first")
     return rows.groupBy(key).agg(first).select(key, "first.arrived_at", *(f"first.{c}" for c in columns))
 
 
@@ -71,14 +74,13 @@ def start_pairing(
         old_appearances = before_batch(spark, folders["appearances"], APPEARANCES, batch_id)
         with passing_work_dir(spark, "batch-scan") as scanned:
             scan = save_scan(batch, scanned)
-            place = ("file", "line_no")
-            lines = {feed: number_lines(scan, scan.where(F.col("feed") == feed)) for feed in ("match", "appearance")}
-            parsed = split_fields(lines["match"], MATCH_DELIMITER, MATCH_FIELDS, short="skip", keep=place).join(log, "file")
+            lines = {feed: scan.where(F.col("feed") == feed) for feed in ("match", "appearance")}
+            parsed = split_fields(lines["match"], MATCH_DELIMITER, MATCH_FIELDS, short="skip", keep=PLACE).join(log, "file")
             matches = first_arrivals(parsed, "match_id", ["home_team", "away_team"])
             matches = keep("matches", matches.join(old_matches, "match_id", "left_anti"))
-            fields = split_fields(lines["appearance"], DUMP_DELIMITER, APPEARANCE_FIELDS, short="skip", keep=place)
+            fields = split_fields(lines["appearance"], DUMP_DELIMITER, APPEARANCE_FIELDS, short="skip", keep=PLACE)
             fields = fields.withColumn("of_match", null_marker("match_id"))
-            typed = typed_appearances(fields, keep=(*place, "of_match")).where("appearance_id is not null").join(log, "file")
+            typed = typed_appearances(fields, keep=(*PLACE, "of_match")).where("appearance_id is not null").join(log, "file")
             typed = typed.drop("match_id").withColumnRenamed("of_match", "match_id")
             appearances = first_arrivals(typed, "appearance_id", ["match_id", "team", "player_name"])
             appearances = keep("appearances", appearances.join(old_appearances, "appearance_id", "left_anti"))

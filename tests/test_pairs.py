@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from ferry.sinks.writers import write
+from ferry.streaming import pairs
 from ferry.streaming.pairs import read_pairs, start_pairing
 
 AT = lambda hour: dt.datetime(2025, 7, 2, hour)
@@ -44,3 +46,17 @@ def test_pairs_are_published_once_both_sides_are_there(spark, scratch):
     assert {(r[0], r[1], r[3], r[4], r[6].hour) for r in seen} == {
         (1, "m1", "Ana", "first", 2), (3, "m1", "Cy", "first", 4), (2, "m2", "Bo", "home", 5), (4, "m3", "Di", "home", 5)
     }
+
+
+def test_lines_are_not_shuffled_to_be_numbered(spark, scratch, monkeypatch):
+    # Made-up files.
+    plans: list[str] = []
+    monkeypatch.setattr(pairs, "write", lambda rows, target: (plans.append(rows._jdf.queryExecution().toString()), write(rows, target)))
+    for feed, line in (("match", match("m1", "home")), ("dump", appearance("1", "m1", "Ana"))):
+        os.makedirs(f"{scratch}/{feed}")
+        with open(f"{scratch}/{feed}/{feed}", "w", encoding="utf-8") as file:
+            file.write(line + "\n")
+    log = spark.createDataFrame([("match", AT(1)), ("dump", AT(2))], "file string, arrived_at timestamp")
+    start_pairing(spark, f"{scratch}/match", f"{scratch}/dump", log, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert read_pairs(spark, f"{scratch}/out").count() == 1
+    assert len(plans) == 3 and not any("hashpartitioning(_path" in plan for plan in plans)
