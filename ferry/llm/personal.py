@@ -7,27 +7,30 @@ differently: cards grouped by dots, phone numbers without a country code, spelle
 proposed too. Proposals may overlap. Boosted trees rate each by its format and its
 neighbours, and a proposal is taken if its rating passes the threshold of its kind.
 
-The trees learn from a bounded sample of documents. Strict matches are written anew in
+The trees learn from three quarters of all texts. Strict matches are written anew in
 loose forms, alone or beside another number, and only the proposal that covers
 one exactly is right. Other proposals are judged by what doesn't depend on spelling:
 checksums, address ranges, digit counts and the words before them; those that this leaves
-open are not learnt from. Thresholds are set on texts that the trees didn't see: the
-lowest at which at least 98% of the proposals taken are right. A kind without
+open are not learnt from. Thresholds are set on the other quarter, which the trees didn't
+see: the lowest at which at least 98% of the proposals taken are right. A kind without
 such evidence takes none.
 
+Spark counts equal descriptions of proposals once. For each tree, tasks add up the
+gradients over these counts and return one small table each, whatever the size of the input.
+
 Every search is linear in the text's length, so long texts without spaces are
 searched whole. Positions count code points; ends are exclusive.
 
 Odd rows: null and empty texts hold nothing; repeated rows get equal results;
-without any proposals in the sample only strict matches count.
+without any proposals to learn from only strict matches count.
 """
 
 from __future__ import annotations
 
 import random
 import re
-import zlib
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -37,14 +40,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.llm.batches import slices
+from ferry.llm.saved import saved
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: The trees learn from about so many documents, drawn by a hash, and from at most so many proposals in them.
-SAMPLE_DOCUMENTS = 4_000
-SAMPLE_PROPOSALS = 40_000
-#: Each strict match in them is written anew so many times.
+#: Each strict match is written anew so many times to learn from.
 REWRITTEN = 6
+#: Ratings are counted in so many steps when thresholds are set.
+STEPS = 10_000
 
 # Strict formats. A run of digits that fails from its start fails from anywhere inside, so no search begins there.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -255,38 +258,68 @@ class Trees(NamedTuple):
         return 1 / (1 + np.exp(-total))
 
 
-def _best_split(x: np.ndarray, gradient: np.ndarray, weight: np.ndarray, cuts: list[np.ndarray]) -> tuple[int, float]:
-    """The split after which two constants fit the gradient best."""
-    best, on, at = -1.0, 0, np.inf
+def _cuts(described: DataFrame) -> list[np.ndarray]:
+    """Per feature up to 32 values to split at, which part the proposals evenly."""
+    counted = described.select("n", F.posexplode("x").alias("feature", "value")).groupBy("feature", "value").agg(F.sum("n").alias("n"))
+    cuts = []
+    for _, rows in counted.toPandas().sort_values(["feature", "value"]).groupby("feature"):
+        up_to = rows["n"].to_numpy().cumsum()
+        places = np.floor(np.linspace(0, 1, 33)[:-1] * (up_to[-1] - 1))
+        cuts.append(np.unique(rows["value"].to_numpy()[np.searchsorted(up_to, places, side="right")]))
+    return cuts
+
+
+def _sums(described: DataFrame, model: Trees, cuts: list[np.ndarray]) -> np.ndarray:
+    """Gradients and their weights, summed for every pair of bins that two features fall into."""
+    first = np.cumsum([0, *(len(c) + 1 for c in cuts)])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, first[-1], first[-1]))
+        for batch in slices(batches, 5_000):
+            x = np.stack(batch.column(0).to_numpy(zero_copy_only=False))
+            n, right = (batch.column(i).to_numpy().astype(float) for i in (1, 2))
+            bins = np.zeros((len(x), first[-1]))
+            for feature, thresholds in enumerate(cuts):
+                bins[np.arange(len(x)), first[feature] + np.searchsorted(thresholds, x[:, feature])] = 1
+            p = model.rate(x)
+            total += [(bins.T * part) @ bins for part in (right - n * p, n * p * (1 - p))]
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+    parts = described.select("x", "n", "n_right").mapInArrow(add, "sums binary").collect()
+    return sum(np.frombuffer(row.sums) for row in parts).reshape(2, first[-1], first[-1])
+
+
+def _best_split(sums: np.ndarray, cuts: list[np.ndarray]) -> tuple[int, int, np.ndarray]:
+    """The split (feature, number of its threshold) after which two constants fit the gradient best, and the sums on both sides."""
+    best, split, at = -1.0, (0, 0, np.zeros((2, 2))), 0
     for feature, thresholds in enumerate(cuts):
-        if len(thresholds):
-            place = np.searchsorted(thresholds, x[:, feature])
-            g = np.bincount(place, gradient, len(thresholds) + 1)
-            h = np.bincount(place, weight, len(thresholds) + 1)
-            left_g, left_h = g.cumsum()[:-1], h.cumsum()[:-1]
-            gain = left_g**2 / (left_h + 1) + (g.sum() - left_g) ** 2 / (h.sum() - left_h + 1)
-            if gain.max() > best:
-                best, on, at = gain.max(), feature, thresholds[gain.argmax()]
-    return on, at
-
-
-def boost(x: np.ndarray, y: np.ndarray, trees: int = 40, rate: float = 0.3) -> Trees:
-    """Fit trees to rows of features and labels 0 or 1, each tree to the gradient that the earlier ones leave."""
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 33)[:-1], method="lower")) for column in x.T]
-    share = np.clip(y.mean(), 0.001, 0.999)
+        left = sums[:, at : at + len(thresholds) + 1].cumsum(axis=1)
+        left, whole = left[:, :-1], left[:, -1:]
+        at += len(thresholds) + 1
+        sides = np.stack([left, whole - left])
+        gain = (sides[:, 0] ** 2 / (sides[:, 1] + 1)).sum(axis=0)
+        if gain.max() > best:
+            best, split = gain.max(), (feature, int(gain.argmax()), sides[:, :, gain.argmax()])
+    return split
+
+
+def boost(described: DataFrame, trees: int = 40, rate: float = 0.3) -> Trees:
+    """Fit trees to distinct rows of features (x, n, n_right), each tree to the gradient that the earlier ones leave."""
+    cuts = _cuts(described)
+    first = np.cumsum([0, *(len(c) + 1 for c in cuts)])
+    n, right = described.agg(F.sum("n"), F.sum("n_right")).first()
+    share = np.clip(right / n, 0.001, 0.999)
     model = Trees(np.zeros((0, 3), int), np.zeros((0, 3)), np.zeros((0, 4)), float(np.log(share / (1 - share))))
     for _ in range(trees):
-        p = model.rate(x)
-        gradient, weight = y - p, p * (1 - p)
-        splits = [_best_split(x, gradient, weight, cuts)]
-        right = x[:, splits[0][0]] > splits[0][1]
-        splits += [_best_split(x[side], gradient[side], weight[side], cuts) for side in (~right, right)]
-        (_, _), (left_on, left_at), (right_on, right_at) = splits
-        leaf = 2 * right + np.where(right, x[:, right_on] > right_at, x[:, left_on] > left_at)
-        leaves = rate * np.bincount(leaf, gradient, 4) / (np.bincount(leaf, weight, 4) + 1)
+        sums = _sums(described, model, cuts)
+        on, at, _ = _best_split(np.diagonal(sums, axis1=1, axis2=2), cuts)
+        middle = first[on] + at + 1
+        inner = [_best_split(sums[:, side].sum(axis=1), cuts) for side in (slice(first[on], middle), slice(middle, first[on + 1]))]
+        splits = [(on, at), *((on, at) for on, at, _ in inner)]
+        leaves = [rate * gradient / (weight + 1) for _, _, sides in inner for gradient, weight in sides]
         model = Trees(
             np.vstack([model.split_on, [on for on, _ in splits]]),
-            np.vstack([model.split_at, [at for _, at in splits]]),
+            np.vstack([model.split_at, [cuts[on][at] for on, at in splits]]),
             np.vstack([model.leaves, leaves]),
             model.offset,
         )
@@ -324,50 +357,71 @@ class Finder(NamedTuple):
         return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def fit_finder(documents: DataFrame, precision: float = 0.98) -> Finder:
-    """Trees and thresholds from a bounded sample of the documents (doc_id, text)."""
+def _described(documents: DataFrame) -> DataFrame:
+    """Distinct features ``x`` of the proposals to learn from, how many have them and how many of those are right."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            counts: dict[tuple[float, ...], list[int]] = {}
+            for text in batch.column(0).to_pylist():
+                for _, written, proposal, right in examples(text):
+                    count = counts.setdefault(tuple(map(float, features(written, *proposal))), [0, 0])
+                    count[0] += 1
+                    count[1] += right
+            columns = [list(counts), *([c[i] for c in counts.values()] for i in (0, 1))]
+            types = (pa.list_(pa.float64()), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["x", "n", "n_right"])
+
+    described = documents.select("text").mapInArrow(describe, "x array<double>, n long, n_right long")
+    return described.groupBy("x").agg(F.sum("n").alias("n"), F.sum("n_right").alias("n_right"))
+
+
+def _rated(documents: DataFrame, trees: Trees) -> DataFrame:
+    """Per kind and step of the rating: proposals, right ones, and of those that would be taken the number, weight and right weight."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for text in filter(None, batch.column(0).to_pylist()):
-                key = zlib.crc32(text.encode())
-                for n, written, (kind, start, end), right in examples(text):
-                    x = [float(v) for v in features(written, kind, start, end)]
-                    rows.append({"key": key, "n": n, "start": start, "end": end, "x": x, "y": float(right)})
-                    if len(rows) == 5_000:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    whole = [(name, pa.int64()) for name in ("key", "n", "start", "end")]
-    schema = pa.schema([*whole, ("x", pa.list_(pa.float64())), ("y", pa.float64())])
-    one_in = max(1, documents.count() // SAMPLE_DOCUMENTS)
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
-    described = sample.mapInArrow(describe, "key long, n long, start long, end long, x array<double>, y double").limit(SAMPLE_PROPOSALS).toPandas()
-    if len(described) < 50 or described["y"].nunique() < 2:
+            for text in batch.column(0).to_pylist():
+                for n, group in groupby(examples(text), key=lambda example: example[0]):
+                    found = list(group)
+                    ratings = trees.rate(np.array([features(written, *proposal) for _, written, proposal, _ in found]))
+                    places = [proposal[1:] for _, _, proposal, _ in found]
+                    # Only the best of overlapping proposals is ever taken, so only those count.
+                    best = set(best_apart(ratings, places, list(range(len(found))), bytearray(max(end for _, end in places))))
+                    weight = 1 if n == 0 else 1 / REWRITTEN
+                    for i, (_, _, (kind, _, _), right) in enumerate(found):
+                        taken = i in best
+                        rows.append((KINDS.index(kind), round(ratings[i] * STEPS), 1, int(right), int(taken), weight * taken, weight * taken * right))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(types), types)], names)
+
+    names = ["kind", "step", "n", "n_right", "n_taken", "weight", "right"]
+    types = [pa.int64()] * 5 + [pa.float64()] * 2
+    rated = documents.select("text").mapInArrow(rate, "kind long, step long, n long, n_right long, n_taken long, weight double, right double")
+    return rated.groupBy("kind", "step").agg(*(F.sum(name).alias(name) for name in names[2:]))
+
+
+def fit_finder(documents: DataFrame, precision: float = 0.98) -> Finder:
+    """Trees and thresholds from all documents (doc_id, text)."""
+    texts = documents.where(F.length("text") > 0).select("text")
+    unseen = F.crc32(F.col("text").cast("binary")) % 4 == 0
+    described = saved(_described(texts.where(~unseen)))
+    learnt = described.agg(F.sum("n"), F.sum("n_right")).first()
+    if not learnt[0]:
         return Finder()
-    x, y = np.stack(described["x"].to_numpy()), described["y"].to_numpy()
-    seen = described["key"].to_numpy() % 4 != 0
-    if seen.all() or not seen.any():
+    trees = boost(described)
+    rated = _rated(texts.where(unseen), trees).toPandas().sort_values("step", ascending=False)
+    n, right = learnt[0] + rated["n"].sum(), learnt[1] + rated["n_right"].sum()
+    if rated.empty or n < 50 or right in (0, n):
         return Finder()
-    trees = boost(x[seen], y[seen])
-    # Only the best of overlapping proposals is ever taken, so only those count.
-    ratings, best = trees.rate(x), []
-    for _, rows in described[~seen].groupby(["key", "n"]):
-        places = list(zip(rows["start"], rows["end"]))
-        of_text = rows.index.to_numpy()
-        best += of_text[best_apart(ratings[of_text], places, list(range(len(places))), bytearray(rows["end"].max()))].tolist()
-    best = np.array(best)[np.argsort(-ratings[best], kind="stable")]
-    weight = np.where(described["n"].to_numpy()[best] == 0, 1, 1 / REWRITTEN)
     thresholds = []
     for kind in range(len(KINDS)):
-        of_kind = x[best, 0] == kind
-        right = (weight * y[best])[of_kind].cumsum() / weight[of_kind].cumsum()
-        enough = np.flatnonzero(right >= precision)
+        taken = rated[(rated["kind"] == kind) & (rated["n_taken"] > 0)]
+        right = taken["right"].cumsum() / taken["weight"].cumsum()
+        enough = np.flatnonzero((right >= precision) & (taken["n_taken"].cumsum() >= 10))
         # Halfway to the next rating, since texts at hand don't show the lowest one that is right; but more likely right than not.
-        rated = np.append(ratings[best][of_kind], 0.0)
-        thresholds.append(max(0.5, float(rated[enough[-1] : enough[-1] + 2].mean())) if len(enough) and enough[-1] >= 9 else np.inf)
+        steps = np.append(taken["step"] / STEPS, 0.0)
+        thresholds.append(max(0.5, float(steps[enough[-1] : enough[-1] + 2].mean())) if len(enough) else np.inf)
     return Finder(trees, tuple(thresholds))
 
 

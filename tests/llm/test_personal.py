@@ -71,3 +71,11 @@ def test_loosely_written_data_in_the_corpus_is_not_learnt_as_wrong(spark, tables
     documents = spark.read.parquet(f"{tables}/documents.parquet").withColumn("text", F.concat("text", loose))
     text = "reach us: (826) 555-4081 or jane (at) example.com"
     assert redact(text, fit_finder(documents).spans(text)) == "reach us: [PHONE] or [EMAIL]"
+
+
+def test_rare_personal_data_is_learnt_from_wherever_it_stands(spark):
+    # Made-up card and phone numbers in one of 1,000 documents.
+    number = F.format_string("call +1 (%03d) 555-%04d or pay 4111 1111 1111 1111 now", F.expr("id div 1000 + 200"), F.expr("id div 1000"))
+    documents = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 1_000 == 0, number).otherwise("nothing to see").alias("text"))
+    text = "call (826) 555-4081 or pay 4111.1111.1111.1111 now"
+    assert redact(text, fit_finder(documents).spans(text)) == "call [PHONE] or pay [CARD] now"
